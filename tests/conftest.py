@@ -13,6 +13,11 @@ def sf_dir(sf: str = "0.01") -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def odd_dir() -> str:
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="prismark-tests-")
