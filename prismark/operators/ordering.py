@@ -76,6 +76,25 @@ def global_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_in
     return out.withColumn(name, (F.col("_off") + pos).cast("long")).drop("_mid", "_part", "_off")
 
 
+def prefix_sums(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows strictly before this one in
+    the total order ``order`` (an exclusive running sum).
+
+    Like ``global_row_index``: a range-partitioned sort, per-partition totals
+    turned into offsets on a table with one row per partition, and running sums
+    inside each partition, so no task ever holds more than one sort partition.
+    """
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    numbered = cut_lineage(numbered).withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    totals = numbered.groupBy("_part").agg(F.sum(value).alias("_tot"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    out = numbered.join(F.broadcast(offsets), on="_part", how="inner")
+    return out.withColumn(name, F.col("_off") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop(
+        "_mid", "_part", "_off")
+
+
 def forward_fill(
     df: DataFrame, value: str, order: Sequence[Column], out: str, chunk_rows: int = 1_000_000
 ) -> DataFrame:

@@ -133,39 +133,58 @@ def linear_trend(df: DataFrame, named_x: dict[str, Column], y: Column) -> DataFr
 
 def corr_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (a, b), a = b included, over rows where
-    both are non-null, with the pair's row count. One aggregate per unordered
-    pair in a single pass; the mirror half is produced from the result."""
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"),
-                     safe_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r_{i}_{j}")]
-            pairs.append((i, j))
-    one = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                F.col(f"n_{i}_{j}").cast("long").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"),
-                                    F.col(f"n_{i}_{j}").cast("long").alias("n"), F.col(f"r_{i}_{j}").alias("r")))
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    both are non-null, with the pair's row count.
 
+    Each row is expanded into one (a, b, x, y) entry per unordered pair and a
+    single grouped aggregate of co-moments runs over them; partial aggregation
+    keeps one row per pair per task, so the expansion never reaches a shuffle.
+    The mirror half of the matrix is produced from the result.
+    """
+    structs = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            both = x.isNotNull() & y.isNotNull()
+            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                    F.when(both, x).alias("x"), F.when(both, y).alias("y")))
+    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    agg = long.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.least(F.greatest(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), F.lit(-1.0)),
+                       F.lit(1.0)))
+    half = agg.select("a", "b", F.col("n").cast("long").alias("n"), r.alias("r"))
+    mirror = half.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    names = [(a, b) for a in cols for b in cols]
+    grid = df.sparkSession.createDataFrame(names, "a string, b string")
+    return grid.join(half.unionByName(mirror), ["a", "b"], "left").select(
+        "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r")
+
+
+def add_average_rank(df: DataFrame, by: Sequence[str], x: str, name: str) -> DataFrame:
+    """Add ``name``: the average rank (1-based, ties share their mean rank) of
+    ``x`` within each ``by`` group; null values get a null rank.
+
+    Ranks come from per-value counts and an exclusive running sum over the
+    distinct values in (group, value) order, computed with a range-partitioned
+    sort so a group with many distinct values is spread over many tasks.
+    """
+    from prismark.operators.ordering import prefix_sums
 
-def average_ranks(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Long table (key, column, value, rank): average ranks per column (ties get
-    their mean rank), computed from per-value counts and a running sum over the
-    distinct values of each column."""
-    structs = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]
-    long = df.select(key, F.explode(F.array(*structs)).alias("r")).select(key, "r.column", "r.value")
-    long = long.filter(F.col("value").isNotNull())
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select("column", "value",
-                          (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2.0).alias("rank"))
-    return long.join(ranks, ["column", "value"])
+    by = list(by)
+    counts = df.filter(F.col(x).isNotNull()).groupBy(*by, F.col(x).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    run = prefix_sums(counts, [*[F.col(b) for b in by], F.col("_v")], "_c", "_before")
+    if by:
+        # one row per group (groups are a short list such as feature names)
+        start = run.groupBy(*by).agg(F.min("_before").alias("_start"))
+        run = run.join(F.broadcast(start), by)
+    else:
+        run = run.withColumn("_start", F.lit(0))
+    ranks = run.select(*by, "_v", (F.col("_before") - F.col("_start") + (F.col("_c") + 1) / 2.0).alias(name))
+    out = df.join(ranks.withColumnsRenamed({b: f"_r_{b}" for b in by}),
+                  [F.col(b).eqNullSafe(F.col(f"_r_{b}")) for b in by] + [F.col(x) == F.col("_v")], "left")
+    return out.drop("_v", *[f"_r_{b}" for b in by])
 
 
 def mutual_information(df: DataFrame, cols: Sequence[str], label: str, probs: Sequence[float]) -> DataFrame:
