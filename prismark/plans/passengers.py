@@ -21,7 +21,7 @@ from prismark.functions.titles import (
 from prismark.operators import profile, stats
 from prismark.operators.encode import bins_from_edges, equal_width_edges, one_hot, quantile_edges
 from prismark.operators.sampling import holdout_split, stratified_split
-from prismark.session import read_table
+from prismark.session import read_table, work_path
 
 # Fixed bands used across the passenger reports.
 AGE_DECADE_EDGES = [10, 20, 30, 40, 50, 60, 70]  # left-closed
@@ -40,6 +40,37 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.filter(F.col("survived").isNotNull())
 
 
+# ------------------------------------------------------------------ ingest
+def normalise_text(c: str) -> F.Column:
+    """Trimmed, inner white-space runs collapsed to one space, empty -> null."""
+    t = F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), r"\s+", " ")
+    return F.when(t != "", t)
+
+
+def passenger_violation() -> F.Column:
+    """Why a normalised row breaks the manifest's rules, or null."""
+    return (F.when(F.col("pclass").isNull() | ~F.col("pclass").isin(1, 2, 3), F.lit("pclass"))
+            .when(F.col("sex").isNull() | ~F.col("sex").isin("male", "female"), F.lit("sex"))
+            .when((F.col("age") < 0) | (F.col("age") > 120), F.lit("age"))
+            .when(F.col("fare") < 0, F.lit("fare"))
+            .when((F.col("sibsp") < 0) | (F.col("parch") < 0), F.lit("relatives"))
+            .when(F.col("embarked").isNotNull() & ~F.col("embarked").isin("S", "C", "Q"), F.lit("embarked")))
+
+
+def ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised manifest rows that pass the rules, written as the clean table;
+    the others are written to quarantine with the rule they break."""
+    p = passengers(spark, data_dir)
+    text = {c: normalise_text(c) for c in TEXT_COLUMNS}
+    text["sex"] = F.lower(text["sex"])
+    norm = p.withColumns(text).withColumn("_violation", passenger_violation())
+    norm.filter(F.col("_violation").isNotNull()).write.mode("overwrite").parquet(
+        work_path(spark, "passenger_quarantine"))
+    path = work_path(spark, "passenger_clean")
+    norm.filter(F.col("_violation").isNull()).drop("_violation").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ features
 def fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age decades (left-closed), four age bands and four fare bands (right-closed)."""

@@ -21,7 +21,7 @@ from prismark.operators.encode import (
 )
 from prismark.operators.ordering import global_row_index, top_k_per_group
 from prismark.operators.sampling import kfold, sample_fraction, undersample
-from prismark.session import read_table
+from prismark.session import read_table, work_path
 from prismark.sources.schemas import (
     POLICIES, POLICY_BIN, POLICY_CAT, POLICY_COLUMNS, POLICY_INTERVAL, POLICY_ORDINAL,
 )
@@ -48,6 +48,33 @@ def as_null(c: str):
     return F.when(F.col(c) != F.lit(MISSING), F.col(c))
 
 
+# ------------------------------------------------------------------ ingest
+def invalid_reason() -> F.Column:
+    """Why a row is rejected, or null for a valid row (first failing rule wins)."""
+    bad_bin = None
+    for c in POLICY_BIN:
+        cond = F.col(c).isNotNull() & ~F.col(c).isin(0, 1)
+        bad_bin = cond if bad_bin is None else bad_bin | cond
+    return (F.when(F.col("id").isNull(), F.lit("id is null"))
+            .when(F.col("quote_ts").isNull(), F.lit("quote_ts is null"))
+            .when(F.col("target").isNotNull() & ~F.col("target").isin(0, 1), F.lit("target not 0, 1 or null"))
+            .when(bad_bin, F.lit("flag not 0, 1 or null")))
+
+
+def ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean policy table: -1 markers to null, one row per id, invalid rows to a
+    quarantine table with their reason. Both tables are rewritten on every run,
+    so a rerun on the same input leaves them unchanged."""
+    raw = raw_policies(spark, data_dir)
+    clean = raw.select("id", "target", "quote_ts", *[as_null(c).alias(c) for c in POLICY_COLUMNS])
+    clean = clean.withColumn("_reason", invalid_reason())
+    clean.filter(F.col("_reason").isNotNull()).write.mode("overwrite").parquet(work_path(spark, "policy_quarantine"))
+    valid = clean.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["id"])
+    path = work_path(spark, "policy_clean")
+    valid.write.mode("overwrite").parquet(path)
+    return spark.read.schema(POLICIES).parquet(path)
+
+
 # ------------------------------------------------------------------ profiles
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, role, measurement level, keep flag, row count and present-value

@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a DuckDB result."""
 
+import datetime
 import math
 import os
 
@@ -19,6 +20,8 @@ def duck_rows(sql: str, data_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

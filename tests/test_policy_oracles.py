@@ -28,6 +28,7 @@ JOBS = {
     "policy_undersample": P.undersample_job,
     "policy_top_values": P.top_values,
     "policy_row_numbering": P.row_numbering,
+    "policy_ingest_clean": P.ingest_clean,
 }
 
 
