@@ -97,16 +97,15 @@ def block_pool(band: str | Column, side: int, block: int, how: str = "max") -> C
 
 
 def band_summary(band: str | Column, prefix: str) -> list[Column]:
-    """Whole-image statistics of one band: mean, std, min, max and the share of
-    pixels more than 2 standard deviations above the mean."""
+    """Whole-image statistics of one band: mean, std, min and max (one pass each
+    over the array)."""
     b = col(band)
     n = F.size(b)
     mean = F.aggregate(b, F.lit(0.0), lambda acc, v: acc + v) / n
     sq = F.aggregate(b, F.lit(0.0), lambda acc, v: acc + v * v) / n
     std = F.sqrt(F.greatest(sq - mean * mean, F.lit(0.0)))
-    bright = F.size(F.filter(b, lambda v: v > mean + 2 * std)) / n
     return [mean.alias(f"{prefix}_mean"), std.alias(f"{prefix}_std"), F.array_min(b).cast("double").alias(f"{prefix}_min"),
-            F.array_max(b).cast("double").alias(f"{prefix}_max"), bright.cast("double").alias(f"{prefix}_bright")]
+            F.array_max(b).cast("double").alias(f"{prefix}_max")]
 
 
 # ---------------------------------------------------------------- convolution features
@@ -158,4 +157,5 @@ def conv_feature_frame(df: DataFrame, key: str, image: str, side: int, extra: Se
             yield out
 
     fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in [key, *extra])
-    return df.select(key, *extra, image).mapInPandas(run, f"{fields}, features array<float>")
+    inputs = [key, *extra] + ([image] if image not in extra else [])
+    return df.select(*inputs).mapInPandas(run, f"{fields}, features array<float>")
