@@ -37,3 +37,33 @@ JOBS = {
 def test_matches_reference_sql(spark, name, where):
     d = sf_dir("0.01") if where == "sf0.01" else odd_dir()
     assert_same(JOBS[name](spark, d), sql_for(name), d)
+
+
+def test_fold_target_encoding_matches_brute_force(spark):
+    """Each labelled row's encoding comes only from labelled rows outside its fold;
+    unlabelled rows average the five fold encoders."""
+    import math
+
+    import numpy as np
+
+    d = odd_dir()
+    got = P.fold_target_encoding_job(spark, d).toPandas().set_index("id")
+    raw = P.distinct_policies(spark, d).select("id", "target", *P.POLICY_CAT).toPandas().set_index("id")
+    lab = raw[raw.target.notna()].join(got["fold"])
+
+    def encoder(train, c):
+        prior = train.target.mean()
+        s = train[train[c] != -1].groupby(c).target.agg(["count", "mean"])
+        w = 1 / (1 + np.exp(-(s["count"] - 200) / 10))
+        return prior, (prior * (1 - w) + s["mean"] * w).to_dict()
+
+    for c in ["ps_car_11_cat", "ps_ind_05_cat", "ps_car_01_cat"]:
+        fitted = [encoder(lab[lab.fold != f], c) for f in range(5)]
+        for pid, row in raw.iterrows():
+            fold = got.at[pid, "fold"]
+            if not math.isnan(fold):
+                prior, table = fitted[int(fold)]
+                want = table.get(row[c], prior)
+            else:
+                want = float(np.mean([t.get(row[c], p) for p, t in fitted]))
+            assert math.isclose(got.at[pid, f"enc_{c}"], want, rel_tol=1e-9, abs_tol=1e-12), (pid, c)
