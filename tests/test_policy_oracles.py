@@ -1,6 +1,7 @@
 """Policy jobs against their reference SQL on the sf0.01 tables and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from prismark.plans import policies as P
 from prismark.plans.oracles import sql_for
@@ -67,3 +68,20 @@ def test_fold_target_encoding_matches_brute_force(spark):
             else:
                 want = float(np.mean([t.get(row[c], p) for p, t in fitted]))
             assert math.isclose(got.at[pid, f"enc_{c}"], want, rel_tol=1e-9, abs_tol=1e-12), (pid, c)
+
+
+def test_claims_preparation_laws(spark):
+    from prismark.plans import policy_models as PM
+
+    d = sf_dir("0.01")
+    out = PM.claims_preparation(spark, d)
+    counts = {r["target"]: r["count"] for r in out.groupBy("target").count().collect()}
+    lab = P.labelled(P.distinct_policies(spark, d))
+    n1 = lab.filter("target = 1").count()
+    assert counts[1] == n1
+    assert counts[0] == min(lab.filter("target = 0").count(), int(0.9 * n1 / 0.1))
+    assert out.select("id").distinct().count() == out.count()
+    feats = [c for c in out.columns if c not in ("id", "target")]
+    assert feats
+    means = out.agg(*[F.avg(c).alias(c) for c in feats]).first()
+    assert all(abs(means[c]) < 1e-6 for c in feats)
