@@ -21,7 +21,7 @@ from prismark.operators.encode import (
 )
 from prismark.operators.ordering import global_row_index, top_k_per_group
 from prismark.operators.sampling import kfold, sample_fraction, undersample
-from prismark.session import read_table, work_path
+from prismark.session import cut_lineage, read_table, work_path
 from prismark.sources.schemas import (
     POLICIES, POLICY_BIN, POLICY_CAT, POLICY_COLUMNS, POLICY_INTERVAL, POLICY_ORDINAL,
 )
@@ -202,7 +202,10 @@ def with_folds(df: DataFrame, k: int = 5, seed: str = "policy-kfold") -> DataFra
 def fold_target_encoding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold target encoding of every _cat column over five folds."""
     df = distinct_policies(spark, data_dir).select("id", "target", *POLICY_CAT)
-    enc = fold_target_encoding(with_folds(df), POLICY_CAT, "target", "fold", 5, 200, 10, MISSING)
+    # the folded table feeds several fitting aggregates and the final projection:
+    # materialise it once instead of recomputing the de-duplication for each
+    folded = cut_lineage(with_folds(df))
+    enc = fold_target_encoding(folded, POLICY_CAT, "target", "fold", 5, 200, 10, MISSING)
     return enc.select("id", "fold", *[f"enc_{c}" for c in POLICY_CAT])
 
 
