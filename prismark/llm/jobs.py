@@ -2,12 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from prismark.llm.language_model import fit_language_model, text_probabilities
 from prismark.llm.ngram_jaccard import similar_documents
+from prismark.llm.quality_classifier import document_statistics, fit_quality, quality_scores
+from prismark.llm.repeated_passages import remove_repeated_passages
+from prismark.llm.toxicity import fit_toxicity, toxicity_scores
+from prismark.llm.words import stored
 from prismark.session import read_table
 
 
+def remainder(key: str, parts: int) -> Column:
+    """The id's fold: the CRC-32 of its text, modulo ``parts``."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are 90 % alike or more."""
     return similar_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four folds in five."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels.where(remainder("doc_id", 5) != 0), "doc_id"))
+    return toxicity_scores(docs, model).select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six folds in seven."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_language_model(docs.where(remainder("doc_id", 7) != 2))
+    return text_probabilities(docs, model).select(
+        "doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), F.col("count_score").alias("base_score"),
+        F.col("log_probability").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds in five."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    measured = stored(document_statistics(docs), "document-statistics")
+    model = fit_quality(measured.join(labels.where(remainder("doc_id", 5) != 0), "doc_id"))
+    return quality_scores(measured, model).select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 13-word passages that an earlier document holds."""
+    kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return kept.select("doc_id", "n_words", gone.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
