@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prismark.llm.fuzzy_lines import repeated_lines
 from prismark.llm.language_model import fit_language_model, text_probabilities
+from prismark.llm.line_frequency import line_frequency_rules
 from prismark.llm.ngram_jaccard import similar_documents
 from prismark.llm.quality_classifier import document_statistics, fit_quality, quality_scores
 from prismark.llm.repeated_passages import remove_repeated_passages
@@ -44,6 +46,18 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("log_probability").alias("score"))
 
 
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and the verdict of the quality rules."""
+    found = line_frequency_rules(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        "kept", "frequent_lines")
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every document that are like an earlier one."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of four folds in five."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
