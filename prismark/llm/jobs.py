@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prismark.llm.decontamination import find_leaks
 from prismark.llm.fuzzy_lines import repeated_lines
 from prismark.llm.language_model import fit_language_model, text_probabilities
 from prismark.llm.line_frequency import line_frequency_rules
 from prismark.llm.ngram_jaccard import similar_documents
+from prismark.llm.piece_encoding import decode, encode, read_pieces
 from prismark.llm.quality_classifier import document_statistics, fit_quality, quality_scores
 from prismark.llm.repeated_passages import remove_repeated_passages
 from prismark.llm.toxicity import fit_toxicity, toxicity_scores
@@ -53,6 +57,22 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
                         "kept", "frequent_lines")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each benchmark item whose words it holds, up to a fifth of errors."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text.
+
+    ``model_file`` may be left out if ``TOKENIZER_DIR`` names a folder with ``piece_bpe_32k.model``.
+    """
+    pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+    return decode(coded, pieces).select("doc_id", F.size(F.coalesce("pieces", F.array())).alias("n_pieces"), "pieces",
+                                        F.col("text").eqNullSafe(F.col("decoded")).alias("same"))
+
+
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of every document that are like an earlier one."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
