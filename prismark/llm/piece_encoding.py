@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +11,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from prismark.llm.words import with_column
+
 SPACE = "▁"
 #: Stands for a text's own U+2581, which must not become a space. No text holds half a surrogate pair.
 MARK = "\ud800"
@@ -103,31 +104,16 @@ def decode_ids(ids: list[int] | None, pieces: Pieces) -> str | None:
 
 def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out: str = "pieces") -> DataFrame:
     """Add the column ``out``: each text's piece ids. Null texts have null, empty ones no ids."""
-    return _with_column(docs, text_col, out, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
+    return with_column(docs, text_col, out, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
                         lambda texts: encode_texts(texts, pieces))
 
 
 def decode(docs: DataFrame, pieces: Pieces, ids_col: str = "pieces", out: str = "decoded") -> DataFrame:
     """Add the column ``out``: the texts of arrays of piece ids; null for null."""
-    return _with_column(docs, ids_col, out, T.StringType(), pa.string(),
+    return with_column(docs, ids_col, out, T.StringType(), pa.string(),
                         lambda arrays: [decode_ids(x, pieces) for x in arrays])
 
 
-def _with_column(df: DataFrame, source: str, out: str, kind: T.DataType, arrow: pa.DataType, convert) -> DataFrame:
-    given = df.drop(out) if out != source else df
-    schema = T.StructType([*given.schema.fields, T.StructField(out, kind)])
-    at = given.columns.index(source)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                column = pa.array(convert(part.column(at).to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
-
-    return given.mapInArrow(add, schema)
-
-
 def _codes(words: list[str], length: int) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), length).astype(np.uint64)
 

@@ -6,11 +6,12 @@ the characters at which ``bytes.split`` cuts, and ``bytes.lower`` changes A-Z on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from prismark.session import fresh_path
@@ -88,3 +89,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_column(df: DataFrame, source: str, out: str, kind: T.DataType, arrow: pa.DataType,
+                convert: Callable[[list], Sequence]) -> DataFrame:
+    """Add or replace the column ``out``: ``convert`` makes its values from a few thousand of ``source`` at a time."""
+    given = df.drop(out) if out != source else df
+    schema = T.StructType([*given.schema.fields, T.StructField(out, kind)])
+    at = given.columns.index(source)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                column = pa.array(convert(part.column(at).to_pylist()), arrow)
+                yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
+
+    return given.mapInArrow(add, schema)
