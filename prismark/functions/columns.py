@@ -8,7 +8,7 @@ division by zero or bad casts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import Column
@@ -34,22 +34,11 @@ def uniform(key: str | Column, seed: str) -> Column:
     return (as_long.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_52)
 
 
-def normal(key: str | Column, seed: str) -> Column:
-    """Reproducible standard normal draw (Box-Muller on two hash uniforms)."""
-    u1 = uniform(key, seed + "#1")
-    u2 = uniform(key, seed + "#2")
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
-
-
 def strip_ws(c: str | Column) -> Column:
     """Trim leading and trailing white space of any kind."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
 
 
-def nullif_empty(c: Column) -> Column:
-    return F.when(c == "", F.lit(None)).otherwise(c)
-
-
 def safe_log(c: str | Column) -> Column:
     """ln(x) for x > 0, else 0; a null value also gives 0."""
     x = col(c)
@@ -97,12 +86,13 @@ def yes_no_number(c: str | Column) -> Column:
     t = F.lower(strip_ws(c))
     return (F.when(t == "yes", F.lit(1.0))
             .when(t == "no", F.lit(0.0))
-            .otherwise(t.try_cast("double")))
+            .otherwise(parse_double(t)))
 
 
 def parse_double(c: str | Column) -> Column:
-    """Trimmed text read as a double; unreadable text (such as 'na') gives null."""
-    return strip_ws(c).try_cast("double")
+    """Trimmed text read as a double; unreadable text (such as 'na' or 'nan') gives null."""
+    x = strip_ws(c).try_cast("double")
+    return F.when(~F.isnan(x), x)
 
 
 def lookup(c: Column, mapping: dict, default=None) -> Column:
@@ -110,11 +100,3 @@ def lookup(c: Column, mapping: dict, default=None) -> Column:
     m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
     hit = F.try_element_at(m, c)
     return hit if default is None else F.coalesce(hit, F.lit(default))
-
-
-def sum_columns(cols: Iterable[Column]) -> Column:
-    cols = list(cols)
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total

@@ -124,8 +124,3 @@ def epoch_batches(df: DataFrame, key: str, batch_size: int, epochs: int, seed: s
     ranked = rank_in_buckets(rows, [F.col("_o"), F.col(key)], F.col("_o"), by=["epoch"], name="_r")
     return (ranked.filter(F.col("_r") < full)
             .select(F.col("epoch").cast("int"), (F.col("_r") / batch_size).cast("int").alias("batch"), key))
-
-
-def fold_labels(df: DataFrame, fold: str, k: int) -> Sequence[DataFrame]:
-    """(train, valid) frames for each fold value 0..k-1."""
-    return [(df.filter(F.col(fold) != i), df.filter(F.col(fold) == i)) for i in range(k)]

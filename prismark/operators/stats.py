@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prismark.functions.columns import col
+from prismark.operators.ordering import prefix_sums
+from prismark.operators.quantiles import group_quantiles
 
 
 def safe_corr(x: Column, y: Column) -> Column:
@@ -97,9 +99,8 @@ def kde_on_grid(df: DataFrame, x: str, by: str, points: int) -> DataFrame:
 
 def box_stats(df: DataFrame, x: str, by: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per group."""
-    q = df.groupBy(by).agg(
-        F.count(x).alias("n"),
-        F.percentile(F.col(x), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = df.groupBy(by).agg(F.count(x).alias("n")).join(
+        group_quantiles(df, F.col(x), [by], [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q"), by, "left")
     q = q.select(by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q3"))
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     j = df.select(by, x).join(F.broadcast(q), by)
@@ -188,7 +189,9 @@ def add_average_rank(df: DataFrame, by: Sequence[str], x: str, name: str) -> Dat
 
 
 def mutual_information(df: DataFrame, cols: Sequence[str], label: str, probs: Sequence[float]) -> DataFrame:
-    """MI (natural log) between each column cut at its quantile edges and the label."""
+    """MI (natural log) between each column cut at its quantile edges and the label.
+
+    A column without values has no rows, no bins and an MI of 0."""
     from prismark.operators.encode import bins_from_edges, decile_edges_per_column
 
     edges = decile_edges_per_column(df, cols, probs)
@@ -209,9 +212,11 @@ def mutual_information(df: DataFrame, cols: Sequence[str], label: str, probs: Se
         .withColumn("nb", F.sum("nbt").over(Window.partitionBy("column", "bin"))) \
         .withColumn("nt", F.sum("nbt").over(Window.partitionBy("column", "_t")))
     term = (F.col("nbt") / F.col("n")) * F.log((F.col("nbt") * F.col("n")) / (F.col("nb") * F.col("nt")))
-    return j.groupBy("column", "bins").agg(F.first("n").alias("n"), F.sum(term).alias("mi")).select(
+    found = j.groupBy("column", "bins").agg(F.first("n").alias("n"), F.sum(term).alias("mi")).select(
         "column", F.col("n").cast("long"), F.greatest(F.col("bins"), F.lit(1)).cast("int").alias("bins"),
         F.greatest(F.col("mi"), F.lit(0.0)).alias("mi"))
+    empty = [(c, 0, 0, 0.0) for c in cols if not edges[c]]
+    return found.union(df.sparkSession.createDataFrame(empty, found.schema)) if empty else found
 
 
 def normalized_gini(df: DataFrame, label: str, score: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -223,14 +228,10 @@ def normalized_gini(df: DataFrame, label: str, score: Column, by: Sequence[str]
     by = list(by)
     per = df.groupBy(*by, score.cast("double").alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n"))
-    w = Window.partitionBy(*by).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_above", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    per = prefix_sums(per, [*map(F.col, by), F.col("_s").desc()], "_n", "_above")
+    # Sums run over all groups; what stands before a group is taken off once for each of its positives.
     d = per.groupBy(*by).agg(
-        F.sum(F.col("_p") * (F.col("_above") + F.col("_n") * 0.5)).alias("_d"),
-        F.sum("_p").alias("_P"), F.sum("_n").alias("_N"))
+        F.sum(F.col("_p") * (F.col("_above") + F.col("_n") * 0.5)).alias("_all"), F.min("_above").alias("_start"),
+        F.sum("_p").alias("_P"), F.sum("_n").alias("_N")).withColumn("_d", F.col("_all") - F.col("_start") * F.col("_P"))
     return d.select(*by, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
                                 1 - 2 * F.col("_d") / (F.col("_P").cast("double") * F.col("_N"))).alias("gini"))
-
-
-def col_or(c: str | Column) -> Column:
-    return col(c)

@@ -4,9 +4,8 @@ profiles, correlations and the household feature table.
 Persons are listed per household; re-sent copies share a ``person_id`` and are
 identical, so jobs keep one row per ``person_id``. Household level statistics
 are grouped aggregates (map-side combined, so a very large household costs one
-partial row per task) and are joined back to persons on ``household_id``; the
-household table is broadcast only after a row-count check, otherwise the join
-is a shuffle join that adaptive execution can split when one household is hot.
+partial row per task) and are joined back to persons on ``household_id``;
+adaptive execution can split that join when one household is hot.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 from prismark.functions.columns import argmax_position, first_flag_code, flag, yes_no_number
 from prismark.functions.distributions import correlation_p
 from prismark.operators import profile, stats
-from prismark.operators.encode import minmax_from, sized_broadcast
+from prismark.operators.encode import minmax_from
+from prismark.operators.quantiles import column_medians
 from prismark.session import read_table, work_path
 from prismark.sources.schemas import PERSONS
 
@@ -67,7 +67,7 @@ def household_heads(df: DataFrame) -> DataFrame:
 def coerce_columns(df: DataFrame) -> DataFrame:
     """yes/no texts to numbers, capped years behind in school and explained gaps filled."""
     age = F.col("age")
-    rez = F.least(F.col("rez_esc"), F.lit(float(MAX_YEARS_BEHIND)))
+    rez = F.when(F.col("rez_esc") > MAX_YEARS_BEHIND, F.lit(float(MAX_YEARS_BEHIND))).otherwise(F.col("rez_esc"))
     rez = F.when(F.col("rez_esc").isNull() & ((age < 7) | (age > 19)), F.lit(0.0)).otherwise(rez)
     rent = F.when(F.col("v2a1").isNull() & (F.col("tipovivi1") == 1), F.lit(0.0)).otherwise(F.col("v2a1"))
     return df.withColumns({
@@ -117,7 +117,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def headless_members(spark: SparkSession, data_dir: str) -> DataFrame:
     df = distinct_persons(spark, data_dir)
     hh = df.groupBy("household_id").agg(F.sum("parentesco1").alias("_heads")).filter(F.col("_heads") == 0)
-    return df.join(sized_broadcast(hh.select("household_id")), "household_id", "left_semi").select(
+    return df.join(hh.select("household_id"), "household_id", "left_semi").select(
         "person_id", "household_id", "target")
 
 
@@ -125,7 +125,7 @@ def repair_labels(df: DataFrame) -> DataFrame:
     """Every member takes the head's target; headless households keep theirs.
     Adds ``before`` (the stored target)."""
     hh = household_heads(df).select("household_id", "has_head", "head_target")
-    j = df.join(sized_broadcast(hh), "household_id", "left")
+    j = df.join(hh, "household_id", "left")
     return j.withColumn("before", F.col("target")).withColumn(
         "target", F.when(F.col("has_head"), F.col("head_target")).otherwise(F.col("before"))
     ).drop("has_head", "head_target")
@@ -148,7 +148,7 @@ def members_of_unlabelled(df: DataFrame, predicted: DataFrame, default: int = 4)
     """Give every person with a null target its household's ``predicted`` class,
     or ``default`` when the household has none."""
     todo = df.filter(F.col("target").isNull()).select("person_id", "household_id")
-    j = todo.join(sized_broadcast(predicted.select("household_id", "predicted")), "household_id", "left")
+    j = todo.join(predicted.select("household_id", "predicted"), "household_id", "left")
     return j.select("person_id", F.coalesce(F.col("predicted"), F.lit(default)).cast("int").alias("target"))
 
 
@@ -205,7 +205,7 @@ def class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ scaling and statistics
 def fit_median_minmax(fit: DataFrame, cols) -> dict:
     """Medians, then min and max of the median-filled values, per column (two small aggregates)."""
-    med = fit.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    med = column_medians(fit, cols)
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(med[c])) for c in cols]
     aggs = []
     for c, e in zip(cols, filled):

@@ -13,13 +13,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prismark.functions.columns import count_edges, flag, safe_log, uniform
+from prismark.functions.columns import count_edges, flag, safe_log, strip_ws, uniform
 from prismark.functions.titles import (
     TITLE_CODE_A, TITLE_CODE_B, TITLE_CODE_C, TITLE_GROUP_A, comma_title, deck, dotted_word, ticket_prefix,
     title_code,
 )
 from prismark.operators import profile, stats
 from prismark.operators.encode import bins_from_edges, equal_width_edges, one_hot, quantile_edges
+from prismark.operators.quantiles import column_medians, column_quantiles
 from prismark.operators.sampling import holdout_split, stratified_split
 from prismark.session import read_table, work_path
 
@@ -201,7 +202,7 @@ def age_random_fill(spark: SparkSession, data_dir: str, seed: str = "age-random-
 def fill_port_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null port -> 'S'; null fare -> median fare of labelled rows."""
     p = passengers(spark, data_dir)
-    med = labelled(p).agg(F.median("fare")).first()[0]
+    med = column_medians(labelled(p), ["fare"])["fare"]
     return p.select("passenger_id", F.coalesce("embarked", F.lit("S")).alias("embarked"),
                     F.coalesce(F.col("fare"), F.lit(med)).alias("fare"))
 
@@ -224,11 +225,10 @@ def title_methods_agree(spark: SparkSession, data_dir: str) -> DataFrame:
 def tukey_flags(df: DataFrame, cols=("age", "sibsp", "parch", "fare"), k: float = 1.5) -> DataFrame:
     """Add ``n_outlier_cols``: columns where the value lies strictly outside
     [Q1 - k IQR, Q3 + k IQR]; quartiles over the non-null values of ``df``."""
-    arr = F.array(F.lit(0.25), F.lit(0.75))
-    q = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(c) for c in cols]).first()
+    q = column_quantiles(df, cols, [0.25, 0.75])
     flags = []
     for c in cols:
-        if q[c] is None:
+        if not q[c]:
             continue
         q1, q3 = q[c]
         iqr = q3 - q1
@@ -248,7 +248,7 @@ def tukey_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of 'survives exactly when female' per class and overall."""
     p = labelled(passengers(spark, data_dir))
-    pred = flag(F.lower(F.trim(F.col("sex"))) == "female")
+    pred = flag(F.lower(strip_ws("sex")) == "female")
     scored = p.select("pclass", (pred == F.col("survived")).alias("ok"))
     agg = [F.count(F.lit(1)).alias("rows"), F.count_if("ok").alias("correct")]
     per = scored.groupBy("pclass").agg(*agg).filter(F.col("pclass").isNotNull())

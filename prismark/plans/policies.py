@@ -65,7 +65,7 @@ def ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean policy table: -1 markers to null, one row per id, invalid rows to a
     quarantine table with their reason. Both tables are rewritten on every run,
     so a rerun on the same input leaves them unchanged."""
-    raw = raw_policies(spark, data_dir)
+    raw = raw_policies(spark, data_dir).distinct()
     clean = raw.select("id", "target", "quote_ts", *[as_null(c).alias(c) for c in POLICY_COLUMNS])
     clean = clean.withColumn("_reason", invalid_reason())
     clean.filter(F.col("_reason").isNotNull()).write.mode("overwrite").parquet(work_path(spark, "policy_quarantine"))

@@ -41,6 +41,13 @@ def with_angle(df: DataFrame) -> DataFrame:
     return out.withColumn("filled", F.col("_parsed").isNull() & F.col("angle").isNotNull()).drop("_parsed")
 
 
+def valid_scans_with_angle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid scans with the angle filled over all scans: a malformed scan's angle counts.
+    Only ids and angles are sorted, never images."""
+    angles = with_angle(scans(spark, data_dir).select("id", "inc_angle").dropDuplicates(["id"]))
+    return valid_scans(spark, data_dir).join(angles.select("id", "angle", "filled"), "id", "left")
+
+
 # ------------------------------------------------------------------ ingest
 def ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid scans with their parsed angle, written to the shared folder;
@@ -99,7 +106,7 @@ def rotate_zoom_copies(df: DataFrame, copies: int = 1, max_degrees: float = 10.0
 
 def rotate_zoom_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotated/zoomed copies of labelled valid scans, keeping label, filled angle and fold."""
-    base = with_angle(valid_scans(spark, data_dir))
+    base = valid_scans_with_angle(spark, data_dir)
     folds = stratified_folds(spark, data_dir).select("id", "fold")
     lab = base.join(folds, "id")
     out = rotate_zoom_copies(lab)

@@ -30,7 +30,7 @@ POOLED_SIZE = 3 * (75 // 15) ** 2
 
 def scans_with_angle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid scans with the forward-filled angle; leading gaps take the mean angle."""
-    df = R.with_angle(R.valid_scans(spark, data_dir))
+    df = R.valid_scans_with_angle(spark, data_dir)
     mean_angle = df.agg(F.avg("angle")).first()[0]
     return df.withColumn("angle", F.coalesce(F.col("angle"), F.lit(mean_angle if mean_angle is not None else 0.0)))
 
@@ -112,7 +112,9 @@ def holdout_model(spark: SparkSession, data_dir: str, max_rounds: int = 50, pati
     reloaded = PipelineModel.load(path)
     acc = score(reloaded, hold).agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double"))).first()[0]
     _report(spark, "radar_holdout_report", [("best_holdout_log_loss", best_loss), ("holdout_accuracy", acc), *history])
-    return score(reloaded, feats.filter(F.col("label").isNull())).select("id", F.col("p").alias("is_iceberg"))
+    result = score(reloaded, feats.filter(F.col("label").isNull())).select("id", F.col("p").alias("is_iceberg"))
+    result.write.mode("overwrite").option("header", True).csv(work_path(spark, "radar_holdout_submission"))
+    return result
 
 
 def fold_scoring(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
