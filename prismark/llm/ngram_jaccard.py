@@ -34,11 +34,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
        elements, so linked documents share a whole part. Documents that share
        parts form the groups.
     3. Each group has a central document, that which shares most of its parts.
-       All others are compared with it.
-    4. The matrix of tokens by group says how much of a document occurs
-       elsewhere in its group. This bounds its overlap with any member. Only
-       for documents that the centre doesn't link, yet whose bound qualifies, is the
-       group opened: they meet the members with which they share a part.
+       All others are compared with it, which leaves each document's tokens
+       that only one of the two holds.
+    4. The matrix of these tokens by group counts the members that have them. It bounds a
+       document's overlap with any member. Only for documents that the centre
+       doesn't link, yet whose bound qualifies, is the group opened: they are
+       compared with members that share one of their rarest tokens.
     """
     ids = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(ids.mapInArrow(lambda it: _parts(it, width, percent),
@@ -64,38 +65,39 @@ def _links(ids: DataFrame, shared: DataFrame, width: int, percent: int) -> DataF
     central = shared.groupBy("id").agg(F.sum("share").alias("share")).join(groups, "id")
     sets = stored(ids.join(central, "id").mapInArrow(
         lambda it: _sets(it, width), "id long, grp long, share double, n long, tokens array<long>"), "grouped-sets")
-    centres = sets.groupBy("grp").agg(F.max_by("id", F.struct("share", -F.col("id"))).alias("id"),
-                                      F.min("n").alias("least"))
-    centre = centres.join(sets.select("id", "n", "tokens"), "id").select(
-        "grp", "least", F.col("id").alias("c_id"), F.col("n").alias("c_n"), F.col("tokens").alias("c_tokens"))
-    compared = stored(sets.join(centre, "grp").withColumn("extra", F.array_except("tokens", "c_tokens")).select(
-        "grp", "id", "n", "least", "c_id", "c_n", "extra", (F.col("n") - F.size("extra")).alias("common")),
-        "compared-sets")
-    linked = _similar("common", "n", "c_n", percent)
-
-    # The matrix: how many members of a group hold a token that its centre lacks.
-    tokens = compared.select("grp", "id", F.explode("extra").alias("token"))
-    matrix = tokens.groupBy("grp", "token").agg(F.count("*").alias("members"), F.min("id").alias("id"))
-    own = matrix.where("members = 1").groupBy("id").agg(F.count("*").alias("own"))
-    least = F.greatest("least", F.ceil(F.col("n") * percent / 100))
-    open_ = (compared.join(own, "id", "left").fillna(0, ["own"])
-             .where(_similar(F.col("n") - F.col("own"), "n", least, percent))
-             .select("id", "n", "own", linked.alias("linked")))
-    near = stored(shared.select("part", "id").join(open_, "id"), "open-parts")
+    centre = sets.groupBy("grp").agg(F.max_by("id", F.struct("share", -F.col("id"))).alias("id")).join(
+        sets.select("id", "n", "tokens"), "id").select(
+        "grp", F.col("id").alias("c_id"), F.col("n").alias("c_n"), F.col("tokens").alias("c_tokens"))
+    apart = F.concat(F.array_except("tokens", "c_tokens"), F.array_except("c_tokens", "tokens"))
+    compared = stored(sets.join(centre, "grp").withColumn("apart", apart).select(
+        "grp", "id", "n", "c_id", "apart", F.size("apart").alias("d"),
+        (F.size("apart") <= _allowed(F.col("n") + F.col("c_n"), percent)).alias("linked")), "compared-sets")
+
+    # What two members differ in is what their differences from the centre differ in. So linked members have many
+    # of these in common, and one of them among the rarest of each.
+    tokens = compared.select("grp", "id", "n", "d", "linked", F.explode("apart").alias("token"))
+    matrix = tokens.groupBy("grp", "token").agg(F.count("*").alias("members"))
+    rarest = Window.partitionBy("id").orderBy("members", "token")
+    most = F.least(F.floor(F.col("n") * (100 - percent) / percent) + 1,
+                   F.when(F.col("linked"), F.col("d") - F.ceil(F.col("d") * percent / (100 + percent)) + 1).otherwise(F.col("d")))
+    near = stored(tokens.join(matrix, ["grp", "token"]).withColumn("at", F.row_number().over(rarest) - 1)
+                  .where((F.col("at") < most) & (F.col("members") > 1)).drop("members"), "rarest-tokens")
     x, y = near.where("not linked").alias("x"), near.alias("y")
-    apart = F.col("x.own") + F.col("y.own")
-    pairs = (x.join(y, "part").where("x.id != y.id and (y.linked or x.id < y.id)")
-             .where(apart * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+    allowed = _allowed(F.col("x.n") + F.col("y.n"), percent)
+    pairs = (x.join(y, ["grp", "token"]).where("x.id != y.id and (y.linked or x.id < y.id)")
+             .where((2 * F.col("x.at") <= F.col("x.d") - F.col("y.d") + allowed)
+                    & (2 * F.col("y.at") <= F.col("y.d") - F.col("x.d") + allowed))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    held = sets.select("id", "n", "tokens")
-    checked = (pairs.join(held.toDF("a", "a_n", "a_tokens"), "a").join(held.toDF("b", "b_n", "b_tokens"), "b")
-               .where(_similar(F.size(F.array_intersect("a_tokens", "b_tokens")), "a_n", "b_n", percent)))
-    return compared.where(linked).select("id", "c_id").union(checked.select("a", "b"))
+    held = compared.select("id", "n", "d", "apart")
+    both = pairs.join(held.toDF("a", "a_n", "a_d", "a_apart"), "a").join(held.toDF("b", "b_n", "b_d", "b_apart"), "b")
+    differ = F.col("a_d") + F.col("b_d") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
+    checked = both.where(differ <= _allowed(F.col("a_n") + F.col("b_n"), percent))
+    return compared.where("linked").select("id", "c_id").union(checked.select("a", "b"))
 
 
-def _similar(common, a, b, percent: int):
-    common, a, b = (F.col(c) if isinstance(c, str) else c for c in (common, a, b))
-    return 100 * common >= percent * (a + b - common)
+def _allowed(sizes, percent: int):
+    """In how many elements two linked sets with ``sizes`` elements together can differ."""
+    return F.floor(sizes * (100 - percent) / (100 + percent))
 
 
 def size_classes(n: int, percent: int) -> Iterator[tuple[int, int]]:
