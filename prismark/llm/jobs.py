@@ -34,7 +34,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four folds in five."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(remainder("doc_id", 5) != 0), "doc_id"))
+    model = fit_toxicity(docs, labels.where(remainder("doc_id", 5) != 0))
     return toxicity_scores(docs, model).select(
         "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from prismark.llm.words import mix
+from prismark.llm.words import mix, with_column
 
 BUCKETS = 1 << 17
 DIMENSIONS = 4
@@ -107,35 +107,28 @@ def fit(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, epo
     return ToxicityModel((SHARPNESS * table @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                 rows_per_label: int = 2500) -> ToxicityModel:
-    """Fit on up to ``rows_per_label`` labelled rows of each label, chosen by a hash of the text.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", rows_per_label: int = 2500) -> ToxicityModel:
+    """Fit on the texts of up to ``rows_per_label`` rows of ``labels`` for each label, chosen by a hash of the id.
 
-    Each row counts as much as its label's share of all rows asks for. Rows
-    without a label are left out. With a single label, or none, the score is constant.
+    Each row counts as much as its label's share of all labels asks for. Rows
+    without a label of 0 or 1, an id or a document are left out. With one label, or none, the
+    score is constant.
     """
-    known = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label"))
-    known = known.where("label in (0, 1)").withColumn("draw", F.xxhash64("text", F.lit(7)))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
     counts = dict(known.groupBy("label").count().collect())
-    if len(counts) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 50.0 if 1 in counts else -50.0)
-    sample = [r for label in (0, 1) for r in
-              known.where(F.col("label") == label).orderBy("draw").limit(rows_per_label).collect()]
-    labels = np.array([r.label for r in sample])
-    share = np.array([counts[k] / sum(counts.values()) for k in (0, 1)]) / np.bincount(labels) * len(labels)
-    return fit([r.text for r in sample], labels, share[labels])
-
-
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """Return each row's id and ``toxicity``, from 0 to 1; null and empty texts get the score of no words."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(model.scores(part.column(1).to_pylist()), pa.float64())],
-                    names=[id_col, "toxicity"])
-
-    chosen = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return chosen.mapInArrow(score, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, toxicity double")
+    one, two = (known.where(F.col("label") == label).orderBy(F.xxhash64("id", F.lit(7))).limit(rows_per_label)
+                for label in (0, 1))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    sample = texts.join(F.broadcast(one.union(two)), "id").select("id", "text", "label").collect()
+    chosen = np.array([r.label for r in sample], np.int64)
+    if len(set(chosen)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 50.0 if 1 in chosen else -50.0)
+    share = np.array([counts[k] / sum(counts.values()) for k in (0, 1)]) / np.bincount(chosen) * len(chosen)
+    return fit([r.text for r in sample], chosen, share[chosen])
+
+
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out: str = "toxicity") -> DataFrame:
+    """Add the column ``out``, from 0 to 1; null and empty texts get the score of no words."""
+    return with_column(docs, text_col, out, T.DoubleType(), pa.float64(), model.scores)

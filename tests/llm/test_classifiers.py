@@ -33,12 +33,13 @@ def test_unseen_misspellings_are_toxic(spark, words):
         return [w.replace("zurkish", "zurkissh").replace("vilnark", "vvilnark") for w in insult(own, rng)]
 
     schema = "doc_id long, text string, toxic int"
-    model = fit_toxicity(spark.createDataFrame(texts(words, 1200, insult) + [(0, "a", None), (1, None, 0)], schema))
+    train = spark.createDataFrame(texts(words, 1200, insult) + [(2000, "a", None), (2001, None, 0), (None, "b", 1)], schema)
+    model = fit_toxicity(train, train)
     held = texts(words, 301, misspelt)
     assert accuracy(toxicity_scores(spark.createDataFrame(held, schema), model), held, "toxicity") > 0.9
     odd = toxicity_scores(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.toxicity <= 1 for r in odd)
-    constant = fit_toxicity(spark.createDataFrame([], schema))
+    constant = fit_toxicity(train, train.limit(0))
     assert constant.scores(["a", None]).tolist() == constant.scores(["b", ""]).tolist()
 
 
