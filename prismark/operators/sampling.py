@@ -9,13 +9,12 @@ per-class count tables ever reach the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prismark.functions.columns import uniform
-from prismark.operators.ordering import rank_by_uniform, rank_in_buckets
+from prismark.operators.ordering import global_row_index, rank_by_uniform
 
 
 def with_uniform(df: DataFrame, key: str, seed: str, name: str = "_u") -> DataFrame:
@@ -109,18 +108,12 @@ def epoch_batches(df: DataFrame, key: str, batch_size: int, epochs: int, seed: s
     """Training batches for several epochs: epoch 0 in key order, every later
     epoch in a fresh random order; each epoch has floor(n / batch_size) full
     batches and skips the remainder. Returns (epoch, batch, key)."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    full = (n // batch_size) * batch_size
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"epoch int, batch int, {key} bigint")
-    rows = df.select(key).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    full = df.count() // batch_size * batch_size
+    first = global_row_index(df.select(key), [F.col(key)], name="_r").select(F.lit(0).alias("epoch"), key, "_r")
+    later = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch")).where("epoch > 0")
     salt = F.concat(F.lit(seed + ":"), F.col("epoch").cast("string"))
     u = F.md5(F.concat(salt, F.lit(":"), F.col(key).cast("string")))
-    rows = rows.withColumn("_u", (F.conv(F.substring(u, 1, 13), 16, 10).cast("double") + 0.5) / F.lit(float(2 ** 52)))
-    span = float(hi - lo + 1)
-    by_key = (F.col(key) - F.lit(lo)).cast("double") / F.lit(span)
-    rows = rows.withColumn("_o", F.when(F.col("epoch") == 0, by_key).otherwise(F.col("_u")))
-    ranked = rank_in_buckets(rows, [F.col("_o"), F.col(key)], F.col("_o"), by=["epoch"], name="_r")
-    return (ranked.filter(F.col("_r") < full)
-            .select(F.col("epoch").cast("int"), (F.col("_r") / batch_size).cast("int").alias("batch"), key))
+    later = later.withColumn("_u", (F.conv(F.substring(u, 1, 13), 16, 10).cast("double") + 0.5) / F.lit(float(2 ** 52)))
+    ranked = first.union(rank_by_uniform(later, "_u", key, by=["epoch"], name="_r").select("epoch", key, "_r"))
+    return ranked.filter(F.col("_r") < full).select(
+        F.col("epoch").cast("int"), (F.col("_r") / batch_size).cast("int").alias("batch"), key)

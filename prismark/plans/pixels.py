@@ -26,7 +26,7 @@ def pixel_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_array() -> F.Column:
     """pixel0..pixel783 scaled to [0, 1] as array<float> (null pixels stay null)."""
-    return F.array(*[(F.col(c) / 255.0).cast("float") for c in PIXEL_COLUMNS])
+    return F.transform(F.array(*PIXEL_COLUMNS), lambda x: (x / 255.0).cast("float"))
 
 
 def one_hot_label(label: str = "label", classes: int = CLASSES) -> F.Column:
@@ -37,8 +37,8 @@ def one_hot_label(label: str = "label", classes: int = CLASSES) -> F.Column:
 
 def images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows (no null pixel) as (image_id, label, image)."""
-    df = pixel_images(spark, data_dir).select("image_id", "label", image_array().alias("image"))
-    return df.filter(F.forall("image", lambda x: x.isNotNull()))
+    whole = pixel_images(spark, data_dir).dropna(subset=PIXEL_COLUMNS)
+    return whole.select("image_id", "label", image_array().alias("image"))
 
 
 def ingest_images(spark: SparkSession, data_dir: str) -> DataFrame:

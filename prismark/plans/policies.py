@@ -10,7 +10,9 @@ join, and joined statistics tables are broadcast only after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,8 +122,13 @@ def cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.sentinel_profile(distinct_policies(spark, data_dir), POLICY_COLUMNS, MISSING).select(
-        "column", "missing", "share")
+    """Missing markers per column. Each row's markers are packed into the bits of
+    one number, so that taking out re-sent copies moves two columns, not forty."""
+    bits = {c: 1 << i for i, c in enumerate(POLICY_COLUMNS)}
+    marks = reduce(Column.bitwiseOR, [F.when(F.col(c) == MISSING, F.lit(b)).otherwise(0).cast("long") for c, b in bits.items()])
+    once = raw_policies(spark, data_dir).select("id", marks.alias("_marks")).dropDuplicates(["id"])
+    flags = once.select(*[F.when(F.col("_marks").bitwiseAND(F.lit(b)) != 0, MISSING).otherwise(0).alias(c) for c, b in bits.items()])
+    return profile.sentinel_profile(flags, POLICY_COLUMNS, MISSING).select("column", "missing", "share")
 
 
 def sparse_column_drop(spark: SparkSession, data_dir: str, max_share: float = 0.4) -> DataFrame:

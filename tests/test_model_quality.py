@@ -40,10 +40,11 @@ def test_tree_rules_children_add_up(spark):
 
 
 def test_household_submission_covers_unlabelled_members(spark):
-    d = sf_dir("0.01")
+    d = sf_dir("0.1")
     out = HM.poverty_submission(spark, d)
     persons = HM.distinct_persons(spark, d)
-    assert out.count() == persons.filter("target is null").count()
+    heads = persons.filter("parentesco1 = 1 and target is not null").select("household_id").distinct()
+    assert out.count() == persons.join(heads, "household_id", "left_anti").count()
     assert out.filter(~F.col("target").isin(1, 2, 3, 4)).count() == 0
     f1 = spark.read.parquet(work_path(spark, "household_report")).first()["value"]
-    assert 0.0 <= f1 <= 1.0
+    assert f1 >= 0.35
