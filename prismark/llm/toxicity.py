@@ -17,6 +17,8 @@ DIMENSIONS = 4
 #: Sharpens the softmax: an average over hundreds of words moves little when one of them changes.
 SHARPNESS = 50.0
 NGRAMS = (3, 4, 5)
+#: Words without meaning that every average holds too, so that a few odd words don't decide on a short text.
+PADDING = 20
 
 
 @dataclass
@@ -35,7 +37,7 @@ class ToxicityModel:
 
 
 def word_table(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct lower-cased words; (text, word) index pairs; each pair's share of the text's words."""
+    """Distinct lower-cased words; (text, word) index pairs; each pair's weight in the text's average."""
     index: dict[bytes, int] = {}
     docs, words, shares = [], [], []
     for i, text in enumerate(texts):
@@ -44,7 +46,7 @@ def word_table(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.nda
                                   return_counts=True)
         docs.append(np.full(len(found), i))
         words.append(found)
-        shares.append(counts / max(1, len(own)))
+        shares.append(counts / (len(own) + PADDING))
     if not texts:
         return [], np.zeros((2, 0), np.int64), np.zeros(0)
     return list(index), np.stack([np.concatenate(docs), np.concatenate(words)]), np.concatenate(shares)
@@ -69,7 +71,7 @@ def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(buckets)
 
 
-def fit(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, epochs: int = 5, batch: int = 64,
+def fit(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, steps: int = 600, batch: int = 64,
         rate: float = 0.1, seed: int = 11) -> ToxicityModel:
     """Train embeddings and softmax together by adaptive gradient steps on small batches."""
     rng = np.random.default_rng(seed)
@@ -86,7 +88,7 @@ def fit(texts: list[str | None], labels: np.ndarray, importance: np.ndarray, epo
         used, bucket = np.unique(bucket, return_inverse=True)
         each = 1 / np.maximum(1, np.bincount(word, minlength=len(words)))
         parts.append((chosen, doc.astype(np.int32), share, word.astype(np.int32), used, bucket.astype(np.int32), each))
-    for _ in range(epochs):
+    for _ in range(-(-steps // len(parts))):
         for p in rng.permutation(len(parts)):
             chosen, doc, share, word, used, bucket, each = parts[p]
             rows_ = table[used]
