@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from made_up import words
 from prismark.llm.quality_classifier import document_statistics, fit_quality, isotonic, quality_scores
 from prismark.llm.toxicity import fit_toxicity, toxicity_scores
 

@@ -1,5 +1,6 @@
 import random
 
+from made_up import words
 from prismark.llm.decontamination import best_match, find_leaks, plain_words
 
 

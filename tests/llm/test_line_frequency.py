@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from made_up import words
 from prismark.llm.line_frequency import line_frequency_rules
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from made_up import words
 from prismark.llm.ngram_jaccard import similar_documents
 
 

@@ -5,6 +5,7 @@ import struct
 import pytest
 import sentencepiece
 
+from made_up import words
 from prismark.llm.piece_encoding import decode, decode_ids, encode, encode_texts, read_pieces
 
 ODD = ["", " ", "  a  b ", "▁x ▁", "日本語 é\n\t\x00", "x" * 3000, "﷐?", "á 😀", "  "]
