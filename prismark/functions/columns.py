@@ -100,3 +100,20 @@ def lookup(c: Column, mapping: dict, default=None) -> Column:
     m = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
     hit = F.try_element_at(m, c)
     return hit if default is None else F.coalesce(hit, F.lit(default))
+
+
+def recode(c: str | Column, mapping: dict) -> Column:
+    """Replace the listed values; all others stay."""
+    return lookup(col(c), mapping, default=col(c))
+
+
+def row_mean(cols: Sequence[str | Column]) -> Column:
+    """Mean of a row's values over several columns; nulls don't count."""
+    values = F.array_compact(F.array(*[col(c).cast("double") for c in cols]))
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.size(values))
+
+
+def add_noise(c: str | Column, level: float, key: str | Column, seed: str) -> Column:
+    """``c`` times 1 + ``level`` z, with a standard normal z drawn from the row key and the seed text."""
+    radius = F.sqrt(F.lit(-2.0) * F.log(uniform(key, seed + "#1")))
+    return col(c) * (1 + level * radius * F.cos(F.lit(2 * 3.141592653589793) * uniform(key, seed + "#2")))
