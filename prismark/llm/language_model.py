@@ -78,10 +78,14 @@ def contexts(hashes: np.ndarray, known: np.ndarray, classes: np.ndarray) -> np.n
     return (features % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
 
 
-def log_softmax(weights: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    scores = weights[0] + weights[buckets[0]] + weights[buckets[1]] + weights[buckets[2]]
+def class_scores(weights: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Each token's scores of the classes, the highest of which is 0."""
+    scores = weights[buckets[0]]
+    for more in buckets[1:]:
+        scores += weights[more]
+    scores += weights[0]
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LanguageModel:
@@ -188,10 +192,13 @@ def _improve(batches: Iterator[pa.RecordBatch], frequent, classes, start) -> np.
         total += len(hashes)
         for at in range(0, len(hashes), BLOCK):
             own, right = buckets[:, at:at + BLOCK], wanted[at:at + BLOCK]
-            error = np.exp(log_softmax(weights, own))
+            error = np.exp(class_scores(weights, own))
+            error /= error.sum(1, keepdims=True)
             error[np.arange(len(right)), right] -= 1
-            order = np.argsort(own, axis=None, kind="stable")
-            used, first = np.unique(own.ravel()[order], return_index=True)
+            order = np.argsort(own.astype(np.uint16), axis=None, kind="stable")
+            bucket = own.ravel()[order]
+            first = np.flatnonzero(np.diff(bucket, prepend=-1))
+            used = bucket[first]
             slope = np.add.reduceat(error[order % len(right)], first)
             used, slope = np.append(used, 0), np.vstack([slope, error.sum(0)])
             seen[used] += slope * slope
@@ -210,7 +217,8 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, classes, weights, counts
             buckets, score = contexts(hashes, known, own), 0.0
             for i in range(0, len(hashes), BLOCK):
                 right = own[i:i + BLOCK]
-                score += float(log_softmax(weights, buckets[:, i:i + BLOCK])[np.arange(len(right)), right].sum())
+                scores = class_scores(weights, buckets[:, i:i + BLOCK])
+                score += float(scores[np.arange(len(right)), right].sum() - np.log(np.exp(scores).sum(1)).sum())
             found, first, n = np.unique(hashes[~known], return_index=True, return_counts=True)
             others = [{"word": w, "kind": k, "n": m} for w, k, m in
                       zip(found.view(np.int64).tolist(), kinds[~known][first].tolist(), n.tolist())]
