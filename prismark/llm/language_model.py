@@ -146,15 +146,15 @@ def text_probabilities(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     read = stored(texts.mapInArrow(
         lambda batches: _score(batches, *given),
         f"key struct<id: {kind}, row: bigint>, n_tokens long, n_known long, count_score double, log_probability double, "
-        "rare array<struct<word: bigint, kind: int, n: int>>"), "text-probabilities")
-    each = read.select(F.col("key.row").alias("row"), F.inline("rare")).join(
+        "word array<long>, kind array<long>, n array<long>"), "text-probabilities")
+    each = read.select(F.col("key.row").alias("row"), F.inline(F.arrays_zip("word", "kind", "n"))).join(
         model.counts.select("word", "count"), "word", "left").fillna(0, ["count"])
     new, tokens = (F.array(*map(F.lit, map(float, x))) for x in (model.unseen, model.rare_tokens))
-    inside = F.when(F.col("count") > 0, (1 - new[F.col("kind")]) * F.col("count") / F.greatest(F.lit(1.0), tokens[F.col("kind")]))
+    inside = F.when(F.col("count") > 0, (1 - new[F.col("kind").cast("int")]) * F.col("count") / F.greatest(F.lit(1.0), tokens[F.col("kind").cast("int")]))
     rest = each.groupBy("row").agg(
         F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("known"),
         F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("counted"),
-        F.sum(F.col("n") * F.log10(F.coalesce(inside, new[F.col("kind")]))).alias("inside"))
+        F.sum(F.col("n") * F.log10(F.coalesce(inside, new[F.col("kind").cast("int")]))).alias("inside"))
     size = F.log10(F.lit(float(model.tokens + model.words + 1)))
     return read.withColumn("row", F.col("key.row")).join(rest, "row", "left").select(
         F.col("key.id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
@@ -207,10 +207,10 @@ def _improve(batches: Iterator[pa.RecordBatch], frequent, classes, start) -> np.
 
 
 def _score(batches: Iterator[pa.RecordBatch], frequent, classes, weights, counts, inside) -> Iterator[pa.RecordBatch]:
-    rare = pa.struct({"word": pa.int64(), "kind": pa.int32(), "n": pa.int32()})
+    numbers = pa.list_(pa.int64())
     for batch in batches:
         out = Batches(key=batch.schema.field(0).type, n_tokens=pa.int64(), n_known=pa.int64(), count_score=pa.float64(),
-                      log_probability=pa.float64(), rare=pa.list_(rare))
+                      log_probability=pa.float64(), word=numbers, kind=numbers, n=numbers)
         for key, text in rows([batch]):
             hashes, kinds = tokens_of(text)
             at, known, own = place(hashes, kinds, frequent, classes)
@@ -220,9 +220,8 @@ def _score(batches: Iterator[pa.RecordBatch], frequent, classes, weights, counts
                 scores = class_scores(weights, buckets[:, i:i + BLOCK])
                 score += float(scores[np.arange(len(right)), right].sum() - np.log(np.exp(scores).sum(1)).sum())
             found, first, n = np.unique(hashes[~known], return_index=True, return_counts=True)
-            others = [{"word": w, "kind": k, "n": m} for w, k, m in
-                      zip(found.view(np.int64).tolist(), kinds[~known][first].tolist(), n.tolist())]
             at = at[known]
             yield from out.add(key, len(hashes), int((counts[at] > 0).sum()), float(np.log10(counts[at] + 1).sum()),
-                               score / np.log(10) + float(inside[at].sum()), others, weight=1 + len(others))
+                               score / np.log(10) + float(inside[at].sum()), found.view(np.int64), kinds[~known][first], n,
+                               weight=1 + 3 * len(found))
         yield from out.flush()
