@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ class Pieces:
     ids: np.ndarray
     scores: np.ndarray
     bytes: np.ndarray
-    texts: list[bytes]
+    texts: np.ndarray
     longest: int
     prefix: bool
     split: bool
@@ -60,32 +61,33 @@ def read_pieces(model_file: str) -> Pieces:
              else n.replace(SPACE, " ").encode() for i, n in zip(every, names)]
     hashes = np.array([_hashes(_codes([names[i]], len(names[i])))[0, -1] for i in plain])
     order = np.argsort(hashes)
-    return Pieces(hashes[order], np.array(plain)[order], scores[order], codes, texts, max(len(names[i]) for i in plain),
+    return Pieces(hashes[order], np.array(plain)[order], scores[order], codes, np.array(texts, object), max(len(names[i]) for i in plain),
                   model.decode([model.piece_to_id(SPACE), codes[97]]) == "a" and bool(model.encode("a") != model.encode(" a")),
                   not any(SPACE in names[i].lstrip(SPACE) for i in plain))
 
 
 def encode_texts(texts: list[str | None], pieces: Pieces) -> list[np.ndarray | None]:
     """Piece ids of the segmentation with the highest sum of scores."""
-    index: dict[str, int] = {}
+    index: defaultdict[str, int] = defaultdict()
+    index.default_factory = index.__len__  # a new word gets the next number
     each = []
     for text in texts:
         whole = (text or "").replace(SPACE, MARK).replace(" ", SPACE)
         whole = SPACE + whole if whole and pieces.prefix else whole
         parts = re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", whole) if pieces.split else [whole] if whole else []
-        each.append(np.fromiter((index.setdefault(w, len(index)) for w in parts), np.int64, len(parts)))
+        each.append(np.fromiter(map(index.__getitem__, parts), np.int64, len(parts)))
     words = list(index)
-    found: list = [None] * len(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
+    found = [(np.zeros(0, np.int64),) * 3]
     for length in np.unique(lengths).tolist():
         same = np.flatnonzero(lengths == length)
-        step = max(1, (1 << 20) // length)
+        step = max(1, (1 << 18) // length)
         for start in range(0, len(same), step):
-            chosen = same[start:start + step].tolist()
-            for i, ids in zip(chosen, _viterbi([words[i] for i in chosen], length, pieces)):
-                found[i] = ids
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat, starts = np.concatenate([*found, np.zeros(0, np.int32)]).astype(np.int32), np.cumsum(sizes) - sizes
+            chosen = same[start:start + step]
+            found.append((chosen, *_viterbi([words[i] for i in chosen.tolist()], length, pieces)))
+    order, counts, flat = (np.concatenate(x) for x in zip(*found))
+    sizes, starts = np.zeros((2, len(words)), np.int64)
+    sizes[order], starts[order], flat = counts, np.cumsum(counts) - counts, flat.astype(np.int32)
     out: list[np.ndarray | None] = []
     for text, own in zip(texts, each):
         size = sizes[own]
@@ -94,24 +96,24 @@ def encode_texts(texts: list[str | None], pieces: Pieces) -> list[np.ndarray | N
     return out
 
 
-def decode_ids(ids: list[int] | None, pieces: Pieces) -> str | None:
+def decode_ids(ids: np.ndarray | None, pieces: Pieces) -> str | None:
     """The text of piece ids; bytes that aren't UTF-8 become U+FFFD."""
     if ids is None:
         return None
-    data = b"".join([pieces.texts[i] for i in ids])
+    data = b"".join(pieces.texts[ids])
     return (data[1:] if pieces.prefix and data[:1] == b" " else data).decode("utf-8", "replace")
 
 
 def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out: str = "pieces") -> DataFrame:
     """Add the column ``out``: each text's piece ids. Null texts have null, empty ones no ids."""
     return with_column(docs, text_col, out, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
-                        lambda texts: encode_texts(texts, pieces))
+                        lambda texts: encode_texts(texts.to_pylist(), pieces))
 
 
 def decode(docs: DataFrame, pieces: Pieces, ids_col: str = "pieces", out: str = "decoded") -> DataFrame:
     """Add the column ``out``: the texts of arrays of piece ids; null for null."""
     return with_column(docs, ids_col, out, T.StringType(), pa.string(),
-                        lambda arrays: [decode_ids(x, pieces) for x in arrays])
+                        lambda arrays: [decode_ids(x.values.to_numpy() if x.is_valid else None, pieces) for x in arrays])
 
 
 def _codes(words: list[str], length: int) -> np.ndarray:
@@ -126,8 +128,11 @@ def _hashes(codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _viterbi(words: list[str], length: int, pieces: Pieces) -> list[np.ndarray]:
-    """Best segmentations of words of one length, all of which advance by a character at a time."""
+def _viterbi(words: list[str], length: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Best segmentations of words of one length, all of which advance by a character at a time.
+
+    Returns the number of ids of each word, and all ids.
+    """
     codes = _codes(words, length)
     prefix, n = _hashes(codes), len(words)
     most = min(length, pieces.longest)
@@ -152,11 +157,15 @@ def _viterbi(words: list[str], length: int, pieces: Pieces) -> list[np.ndarray]:
         ends[live] -= back[live, ends[live]]
     owner, flat = np.concatenate(owners[::-1]), np.concatenate(ids[::-1])
     order = np.argsort(owner, kind="stable")
-    out = np.split(flat[order], np.cumsum(np.bincount(owner, minlength=n))[:-1])
-    for i in np.unique(owner[order][flat[order] < 0]).tolist():
-        parts = [[x] if x >= 0 else pieces.bytes[list(_character(words[i][-x - 1]))] for x in out[i].tolist()]
-        out[i] = np.concatenate(parts)
-    return out
+    owner, flat = owner[order], flat[order]
+    if len(lost := np.flatnonzero(flat < 0)):
+        # A character without a piece takes the ids of its bytes.
+        spelt = [pieces.bytes[list(_character(words[i][-x - 1]))] for i, x in zip(owner[lost].tolist(), flat[lost].tolist())]
+        times = np.ones(len(flat), np.int64)
+        times[lost] = list(map(len, spelt))
+        owner, flat = np.repeat(owner, times), np.repeat(flat, times)
+        flat[flat < 0] = np.concatenate(spelt)
+    return np.bincount(owner, minlength=n), flat
 
 
 def _character(c: str) -> bytes:

@@ -92,17 +92,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_column(df: DataFrame, source: str, out: str, kind: T.DataType, arrow: pa.DataType,
-                convert: Callable[[list], Sequence]) -> DataFrame:
-    """Add or replace the column ``out``: ``convert`` makes its values from a few thousand of ``source`` at a time."""
+                convert: Callable[[pa.Array], Sequence]) -> DataFrame:
+    """Add or replace the column ``out``: ``convert`` makes its values from two thousand of ``source`` at a time."""
     given = df.drop(out) if out != source else df
     schema = T.StructType([*given.schema.fields, T.StructField(out, kind)])
     at = given.columns.index(source)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                column = pa.array(convert(part.column(at).to_pylist()), arrow)
+            for start in range(0, batch.num_rows, 2048):
+                part = batch.slice(start, 2048)
+                column = pa.array(convert(part.column(at)), arrow)
                 yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
 
     return given.mapInArrow(add, schema)

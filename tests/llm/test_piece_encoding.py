@@ -51,7 +51,7 @@ def test_equals_the_library_on_a_unigram_model(unigram):
 def test_round_trip(spark, words):
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*ODD, *(" ".join(words(50)) for _ in range(20))]
-    assert [decode_ids(x.tolist(), pieces) for x in encode_texts(texts, pieces)] == texts
+    assert [decode_ids(x, pieces) for x in encode_texts(texts, pieces)] == texts
     df = spark.createDataFrame([(i, t, "p") for i, t in enumerate([*texts, None])], "doc_id long, text string, pieces string")
     got = decode(encode(df, pieces), pieces)
     assert got.columns == ["doc_id", "text", "pieces", "decoded"]
