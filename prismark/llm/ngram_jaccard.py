@@ -43,11 +43,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ids = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sets = stored(ids.mapInArrow(lambda it: _parts(it, width, percent),
-                                 "id long, n long, mark long, parts array<long>, share double"), "shingle-sets")
+                                 "id long, n long, mark long, parts array<long>"), "shingle-sets")
     first = sets.where("id is not null and n > 0").groupBy("n", "mark").agg(
-        F.min("id").alias("first"), F.first("parts").alias("parts"), F.first("share").alias("share"))
+        F.min("id").alias("first"), F.first("parts").alias("parts"))
     part = Window.partitionBy("part")
-    shared = stored(first.select(F.explode("parts").alias("part"), F.col("first").alias("id"), "share")
+    shared = stored(first.select(F.explode("parts").alias("part"), F.col("first").alias("id"))
                     .withColumn("holders", F.count("*").over(part)).withColumn("lead", F.min("id").over(part))
                     .where("holders > 1").drop("holders"), "shared-parts")
     links = _links(ids, shared, width, percent)
@@ -62,7 +62,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def _links(ids: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links between documents that share a part, enough to connect what is connected."""
     groups = connected_components(shared.select("id", "lead").distinct()).toDF("id", "grp")
-    central = shared.groupBy("id").agg(F.sum("share").alias("share")).join(groups, "id")
+    central = shared.groupBy("id").agg(F.count("*").alias("shared")).join(groups, "id")
     sets = stored(ids.join(central, "id").mapInArrow(
         lambda it: _sets(it, width), "id long, grp long, share double, n long, tokens array<long>"), "grouped-sets")
     centre = sets.groupBy("grp").agg(F.max_by("id", F.struct("share", -F.col("id"))).alias("id")).join(
@@ -134,18 +134,18 @@ def set_parts(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
 
 
 def _parts(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    out = Batches(id=pa.int64(), n=pa.int64(), mark=pa.int64(), parts=pa.list_(pa.int64()), share=pa.float64())
+    out = Batches(id=pa.int64(), n=pa.int64(), mark=pa.int64(), parts=pa.list_(pa.int64()))
     for key, text in rows(batches):
         tokens = shingle_set(text, width)
         names = np.concatenate([*set_parts(tokens, percent), tokens[:0]]) if len(tokens) else tokens
         mark = int(mix(tokens).sum(dtype=np.uint64).view(np.int64))
-        yield from out.add(key, len(tokens), mark, names.view(np.int64), 1 / max(1, len(names)), weight=len(names))
+        yield from out.add(key, len(tokens), mark, names.view(np.int64), weight=len(names))
     yield from out.flush()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     out = Batches(id=pa.int64(), grp=pa.int64(), share=pa.float64(), n=pa.int64(), tokens=pa.list_(pa.int64()))
-    for key, text, share, group in rows(batches):
+    for key, text, shared, group in rows(batches):
         tokens = shingle_set(text, width).view(np.int64)
-        yield from out.add(key, group, share, len(tokens), tokens, weight=len(tokens))
+        yield from out.add(key, group, shared / len(tokens), len(tokens), tokens, weight=len(tokens))
     yield from out.flush()
