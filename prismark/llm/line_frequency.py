@@ -54,7 +54,7 @@ def _with(value: Column, use) -> Column:
 
 def line_frequency_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                          min_words: int = 50, repeated_percent: int = 50, line_documents: int = 20,
-                         line_percent: float = 2.0, left_percent: int = 50) -> DataFrame:
+                         left_percent: int = 50) -> DataFrame:
     """Judge every document by its own counts and by what is left without its host's frequent lines.
 
     Returns one row per row of ``docs``: the id, ``n_words``, ``word_chars``,
@@ -65,11 +65,11 @@ def line_frequency_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of the lines to remove) and ``kept``.
 
     A line, in lower case and without outer white space, is frequent if it
-    occurs in more than ``line_documents`` documents of a host and in more than
-    ``line_percent`` of them; documents of equal text count once. A document is
-    rejected if the base rules fail or if less than ``left_percent`` of its
-    characters are in other lines. Null texts have no words; rows without a
-    host form one host; repeated rows are judged alike.
+    occurs in more than ``line_documents`` documents of a host, however large the
+    host is; documents of equal text count once. A document is rejected if the
+    base rules fail or if less than ``left_percent`` of its characters are in
+    other lines. Null texts have no words; rows without a host form one host;
+    repeated rows are judged alike.
     """
     text = F.col(text_col).cast("string")
     split = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
@@ -86,10 +86,9 @@ def line_frequency_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str
         repeated_words("words").alias("n_repeat_words")), "line-counts")
 
     different = counted.groupBy("host", "mark").agg(F.first("lines").alias("lines"))
-    hosts = different.groupBy("host").agg(F.count("*").alias("documents"))
     found = different.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    frequent = (found.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents)
-                .join(hosts, "host").where(F.col("holders") * 100 > F.col("documents") * line_percent).select("host", "line"))
+    frequent = found.groupBy("host", "line").agg(F.count("*").alias("holders")).where(
+        F.col("holders") > line_documents).select("host", "line")
     gone = (counted.select("row", "host", F.posexplode("lines").alias("at", "own"))
             .select("row", "host", "at", "own.line", "own.chars").where("chars > 0").join(frequent, ["host", "line"])
             .groupBy("row").agg(F.array_sort(F.collect_list("at")).alias("frequent_lines"), F.sum("chars").alias("gone")))

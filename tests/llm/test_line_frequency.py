@@ -40,3 +40,11 @@ def test_documents_of_frequent_lines_are_rejected(spark, words):
     assert all(found[100 + i] == (False, [0, 2]) for i in range(3))
     assert found[200] == (True, []) and found[None] == (True, []) and all(found[300 + i] == (True, []) for i in range(50))
     assert line_frequency_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_a_large_host_hides_no_frequent_line(spark, words):
+    bar, rare = " ".join(words(60)), " ".join(words(60))
+    rows = [(i, " ".join(words(55)) + "\n" + (bar if i < 21 else rare if i < 41 else ""), "a") for i in range(1500)]
+    rows.append((2000, bar + "\nand a few more", "b"))
+    got = line_frequency_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), repeated_percent=100)
+    assert {r.doc_id for r in got.collect() if r.frequent_lines == [1]} == set(range(21))
