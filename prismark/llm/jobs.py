@@ -11,13 +11,15 @@ from prismark.llm.decontamination import find_leaks
 from prismark.llm.fuzzy_lines import repeated_lines
 from prismark.llm.language_model import fit_language_model, text_probabilities
 from prismark.llm.line_frequency import line_frequency_rules
+from prismark.llm.middle_filling import fill_in_middle, output_digests, store_frames
 from prismark.llm.ngram_jaccard import similar_documents
-from prismark.llm.piece_encoding import decode, encode, read_pieces
+from prismark.llm.piece_encoding import encode, read_pieces
 from prismark.llm.quality_classifier import document_statistics, fit_quality, quality_scores
 from prismark.llm.repeated_passages import remove_repeated_passages
 from prismark.llm.toxicity import fit_toxicity, toxicity_scores
+from prismark.llm.web_archive import read_archive, write_archive
 from prismark.llm.words import stored
-from prismark.session import read_table
+from prismark.session import fresh_path, read_table
 
 
 def remainder(key: str, parts: int) -> Column:
@@ -68,9 +70,9 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     ``model_file`` may be left out if ``TOKENIZER_DIR`` names a folder with ``piece_bpe_32k.model``.
     """
     pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
-    return decode(coded, pieces).select("doc_id", F.size(F.coalesce("pieces", F.array())).alias("n_pieces"), "pieces",
-                                        F.col("text").eqNullSafe(F.col("decoded")).alias("same"))
+    coded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces, decoded="decoded")
+    return coded.select("doc_id", F.size(F.coalesce("pieces", F.array())).alias("n_pieces"), "pieces",
+                        F.col("text").eqNullSafe(F.col("decoded")).alias("same"))
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 
 
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in the middle, by four numbers drawn from a hash of its id."""
+    docs = stored(store_frames(read_table(spark, data_dir, "documents").select("doc_id", "text")), "text-frames")
+    digest = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    draws = [F.conv(F.substring(digest, start, 8), 16, 10).cast("long") for start in (1, 9, 17, 25)]
+    return output_digests(fill_in_middle(docs, draws)).select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a web archive returns it, equal pages stored once."""
+    folder = fresh_path(spark, "page-archive")
+    write_archive(read_table(spark, data_dir, "pages"), folder)
+    return read_archive(spark, folder).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 13-word passages that an earlier document holds."""
     kept = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)

@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from prismark.llm.words import with_column
+from prismark.llm.words import with_columns
 
 SPACE = "▁"
 #: Stands for a text's own U+2581, which must not become a space. No text holds half a surrogate pair.
@@ -40,16 +40,17 @@ def read_pieces(model_file: str) -> Pieces:
     """Read a model with byte pieces that leaves text as it is but for spaces.
 
     Scores of unigram models are log probabilities. Models made by merging
-    pairs have ranks instead (0, -1, -2 and so on); for these, the logarithm of
-    the rank, as word frequencies fall with it, takes the place of the score.
+    pairs have whole numbers instead, which only order the pieces; for these,
+    the logarithm of the place in that order, with which word frequencies fall,
+    takes the place of the score.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     every = range(model.get_piece_size())
     plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     names = [model.id_to_piece(i) for i in every]
-    scores = np.array([model.get_score(i) for i in plain], np.float32)
-    if len(scores) > 2 and (np.diff(scores) == -1).all():
-        scores = -np.log(2 - scores)
+    scores = np.array([model.get_score(i) for i in plain])
+    if (scores == np.round(scores)).all():
+        scores = -np.log(np.arange(len(plain)) + 2.0)
     values = {f"<0x{b:02X}>": b for b in range(256)}
     codes = np.full(256, -1)
     for i in every:
@@ -104,16 +105,25 @@ def decode_ids(ids: np.ndarray | None, pieces: Pieces) -> str | None:
     return (data[1:] if pieces.prefix and data[:1] == b" " else data).decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out: str = "pieces") -> DataFrame:
-    """Add the column ``out``: each text's piece ids. Null texts have null, empty ones no ids."""
-    return with_column(docs, text_col, out, T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
-                        lambda texts: encode_texts(texts.to_pylist(), pieces))
+_IDS, _TEXT = (T.ArrayType(T.IntegerType()), pa.list_(pa.int32())), (T.StringType(), pa.string())
+
+
+def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out: str = "pieces", decoded: str | None = None) -> DataFrame:
+    """Add the column ``out``: each text's piece ids. Null texts have null, empty ones no ids.
+
+    If ``decoded`` names a column, it gets the texts that the ids stand for, made in the same pass.
+    """
+    def convert(texts: pa.Array) -> list[list]:
+        ids = encode_texts(texts.to_pylist(), pieces)
+        return [ids, [decode_ids(x, pieces) for x in ids]] if decoded else [ids]
+
+    return with_columns(docs, [text_col], {out: _IDS} | ({decoded: _TEXT} if decoded else {}), convert)
 
 
 def decode(docs: DataFrame, pieces: Pieces, ids_col: str = "pieces", out: str = "decoded") -> DataFrame:
     """Add the column ``out``: the texts of arrays of piece ids; null for null."""
-    return with_column(docs, ids_col, out, T.StringType(), pa.string(),
-                        lambda arrays: [decode_ids(x.values.to_numpy() if x.is_valid else None, pieces) for x in arrays])
+    return with_columns(docs, [ids_col], {out: _TEXT},
+                        lambda arrays: [[decode_ids(x.values.to_numpy() if x.is_valid else None, pieces) for x in arrays]])
 
 
 def _codes(words: list[str], length: int) -> np.ndarray:
@@ -137,15 +147,15 @@ def _viterbi(words: list[str], length: int, pieces: Pieces) -> tuple[np.ndarray,
     prefix, n = _hashes(codes), len(words)
     most = min(length, pieces.longest)
     powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(most, _BASE)]))
-    best = np.zeros((n, length + 1), np.float32)
+    best = np.zeros((n, length + 1))
     back, piece = np.ones((n, length + 1), np.int32), np.full((n, length + 1), -1, np.int32)
-    unknown, each = pieces.scores.min() - np.float32(UNKNOWN), np.arange(n)
+    unknown, each = pieces.scores.min() - UNKNOWN, np.arange(n)
     for j in range(1, length + 1):
         sizes = np.arange(min(j, most), 0, -1)  # of equal sums the longest last piece wins
         keys = prefix[:, j, None] - prefix[:, j - sizes] * powers[sizes]
         at = np.minimum(np.searchsorted(pieces.hashes, keys), len(pieces.hashes) - 1)
         known = pieces.hashes[at] == keys
-        scores = best[:, j - sizes] + np.where(known, pieces.scores[at], np.float32(-np.inf))
+        scores = best[:, j - sizes] + np.where(known, pieces.scores[at], -np.inf)
         scores[:, -1] = np.where(known[:, -1], scores[:, -1], best[:, j - 1] + unknown)
         top = scores.argmax(1)
         best[:, j], back[:, j] = scores[each, top], sizes[top]

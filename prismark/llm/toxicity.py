@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prismark.llm.words import mix, with_column
+from prismark.llm.words import mix, with_columns
 
 BUCKETS = 1 << 17
 DIMENSIONS = 4
@@ -133,5 +133,5 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out: str = "toxicity") -> DataFrame:
     """Add the column ``out``, from 0 to 1; null and empty texts get the score of no words."""
-    return with_column(docs, text_col, out, T.DoubleType(), pa.float64(),
-                       lambda texts: model.scores(texts.to_pylist()))
+    return with_columns(docs, [text_col], {out: (T.DoubleType(), pa.float64())},
+                        lambda texts: [model.scores(texts.to_pylist())])

@@ -84,25 +84,37 @@ def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, 256).columns), strict=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back, so lost executors cost no recomputation."""
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_column(df: DataFrame, source: str, out: str, kind: T.DataType, arrow: pa.DataType,
-                convert: Callable[[pa.Array], Sequence]) -> DataFrame:
-    """Add or replace the column ``out``: ``convert`` makes its values from two thousand of ``source`` at a time."""
-    given = df.drop(out) if out != source else df
-    schema = T.StructType([*given.schema.fields, T.StructField(out, kind)])
-    at = given.columns.index(source)
+def with_columns(df: DataFrame, sources: Sequence[str], outs: dict[str, tuple[T.DataType, pa.DataType]],
+                 convert: Callable[..., Sequence[Sequence]]) -> DataFrame:
+    """Add or replace the columns ``outs``, named with their types in Spark and Arrow.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                part = batch.slice(start, 2048)
-                column = pa.array(convert(part.column(at)), arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=schema.names)
+    ``convert`` gets the arrays of ``sources`` for a slice of the rows and returns the values of each new column.
+    """
+    kept = [c for c in df.columns if c not in outs]
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(c, kind) for c, (kind, _) in outs.items())])
+    given, held = [df.columns.index(c) for c in sources], [df.columns.index(c) for c in kept]
 
-    return given.mapInArrow(add, schema)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (s for batch in batches for s in slices(batch)):
+            values = convert(*(part.column(i) for i in given))
+            made = [pa.array(v, arrow) for v, (_, arrow) in zip(values, outs.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in held), *made], names=schema.names)
+
+    return df.mapInArrow(add, schema)
+
+
+def slices(batch: pa.RecordBatch, most_rows: int = 2048, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Halves of halves, until each is small or a single row, so that long texts don't meet in memory."""
+    n = batch.num_rows
+    if n > 1 and (n > most_rows or batch.nbytes > most_bytes):
+        yield from slices(batch.slice(0, n // 2), most_rows, most_bytes)
+        yield from slices(batch.slice(n // 2), most_rows, most_bytes)
+    elif n:
+        yield batch

@@ -48,12 +48,40 @@ def test_equals_the_library_on_a_unigram_model(unigram):
     assert same > 0.95 * len(texts)
 
 
+def test_scores_of_a_merge_based_model():
+    """The best segmentation by the logarithm of places is near the library's merges, not longer by a seventh."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces, library = read_pieces(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    assert pieces.scores.min() > -11 and len(set(pieces.scores)) == len(pieces.scores)
+    text = (encode_texts.__doc__ + encode.__doc__ + read_pieces.__doc__) * 3
+    ours, theirs = len(encode_texts([text], pieces)[0]), len(library.encode(text))
+    assert theirs <= ours < 1.09 * theirs
+
+
+def test_a_long_word_has_the_best_sum():
+    """Checked against a plain search, with characters that have no piece among the letters."""
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    score = dict(zip(pieces.ids.tolist(), pieces.scores.tolist()))
+    rng = random.Random(2)
+    word = "".join(rng.choice("etaoinshrdluetaoin") for _ in range(5000))
+    word = "\U000e0100" + word[:2500] + "\U000e0100" + word[2500:]
+    texts = {pieces.texts[i].decode("utf-8", "ignore"): s for i, s in score.items()}
+    unknown, best = min(score.values()) - 10, [0.0]
+    whole = " " + word if pieces.prefix else word
+    for end in range(1, len(whole) + 1):
+        sums = [best[start] + texts[part] for start in range(max(0, end - pieces.longest), end) if (part := whole[start:end]) in texts]
+        best.append(max(sums, default=best[-1] + unknown))
+    ids = encode_texts([word], pieces)[0].tolist()
+    assert abs(sum(score.get(i, 0) for i in ids) + 2 * unknown - best[-1]) < 1e-6
+
+
 def test_round_trip(spark, words):
     pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*ODD, *(" ".join(words(50)) for _ in range(20))]
     assert [decode_ids(x, pieces) for x in encode_texts(texts, pieces)] == texts
     df = spark.createDataFrame([(i, t, "p") for i, t in enumerate([*texts, None])], "doc_id long, text string, pieces string")
-    got = decode(encode(df, pieces), pieces)
+    got = encode(df, pieces, decoded="decoded")
     assert got.columns == ["doc_id", "text", "pieces", "decoded"]
+    assert decode(got, pieces, out="again").where("not (decoded <=> again)").count() == 0
     assert got.where("not (text <=> decoded)").count() == 0 and got.count() == len(texts) + 1
     assert decode(encode(df.limit(0), pieces), pieces).count() == 0
