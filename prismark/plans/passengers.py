@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prismark.functions.columns import count_edges, flag, safe_log, strip_ws, uniform
 from prismark.functions.titles import (
@@ -21,8 +22,11 @@ from prismark.functions.titles import (
 from prismark.operators import profile, stats
 from prismark.operators.encode import bins_from_edges, equal_width_edges, one_hot, quantile_edges
 from prismark.operators.quantiles import column_medians, column_quantiles
+from prismark.operators.rows import union_labelled
 from prismark.operators.sampling import holdout_split, stratified_split
 from prismark.session import read_table, work_path
+from prismark.sources.files import read_csv
+from prismark.sources.schemas import PASSENGERS
 
 # Fixed bands used across the passenger reports.
 AGE_DECADE_EDGES = [10, 20, 30, 40, 50, 60, 70]  # left-closed
@@ -42,6 +46,16 @@ def labelled(df: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ ingest
+def import_manifest(spark: SparkSession, train: str, test: str) -> DataFrame:
+    """The manifest from its CSV files: ``train`` with known survival, ``test`` without that column.
+
+    ``split`` names the set a passenger came from. Text is taken over as it is; empty fields are null."""
+    known = read_csv(spark, train, PASSENGERS, line_breaks=True)
+    others = read_csv(spark, test, StructType([f for f in PASSENGERS if f.name != "survived"]), line_breaks=True)
+    both = union_labelled(known, others)
+    return both.select("passenger_id", "split", *(f.name for f in PASSENGERS if f.name != "passenger_id"))
+
+
 def normalise_text(c: str) -> F.Column:
     """Trimmed, inner white-space runs collapsed to one space, empty -> null."""
     t = F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), r"\s+", " ")
@@ -356,3 +370,23 @@ def holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     p = labelled(passengers(spark, data_dir)).select("passenger_id", "survived")
     return stratified_split(p, "survived", "passenger_id", 0.3, seed="passenger-stratified")
+
+
+# ------------------------------------------------------------------ travel parties
+def ticket_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who travelled on one ticket, and how the others of each passenger's party fared.
+
+    Tickets are compared without dots, slashes, white space and the case of
+    letters. One without a digit names no party: its holders travel alone. A
+    passenger's own fate stays out of the passenger's row, so the columns can be
+    used as features."""
+    written = F.regexp_replace(F.translate("ticket", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), r"[./\s]", "")
+    p = passengers(spark, data_dir).select("passenger_id", "survived", F.when(written.rlike("[0-9]"), written).alias("party"))
+    known = F.col("survived").isNotNull().cast("long")
+    parties = p.where("party is not null").groupBy("party").agg(
+        F.count("*").alias("party_size"), F.sum(known).alias("labelled"), F.sum(F.coalesce("survived", F.lit(0))).alias("saved"))
+    rows = p.join(parties, "party", "left").select(
+        "passenger_id", F.coalesce("party_size", F.lit(1)).alias("party_size"),
+        F.coalesce(F.col("labelled") - known, F.lit(0)).alias("others_labelled"),
+        F.coalesce(F.col("saved") - F.coalesce("survived", F.lit(0)), F.lit(0)).alias("others_survived"))
+    return rows.withColumn("others_rate", F.try_divide("others_survived", "others_labelled"))

@@ -21,7 +21,7 @@ from prismark.operators.encode import (
     apply_target_encoding, fold_target_encoding, label_codes, polynomial_terms, standard_scale,
     target_encoding_table,
 )
-from prismark.operators.ordering import global_row_index, top_k_per_group
+from prismark.operators.ordering import global_row_index, prefix_sums, top_k_per_group
 from prismark.operators.sampling import kfold, sample_fraction, undersample
 from prismark.session import cut_lineage, read_table, work_path
 from prismark.sources.schemas import (
@@ -260,3 +260,32 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     df = distinct_policies(spark, data_dir).select("id", "quote_ts")
     return global_row_index(df, [F.col("quote_ts"), F.col("id")]).select("id", "row_index")
+
+
+# ------------------------------------------------------------------ drift
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of every column in policies to be scored differ from those of labelled ones.
+
+    The distance of two sets of category codes is half the sum of differences
+    between their shares; that of two sets of numbers is the largest difference
+    between their running shares. Missing markers are left out and reported apart."""
+    rows = distinct_policies(spark, data_dir).select(F.col("target").isNotNull().alias("known"), *POLICY_COLUMNS)
+    values = profile.unpivot_values(rows, POLICY_COLUMNS, cast="double", keep=["known"])
+    present = (F.col("value") != MISSING) & ~F.isnan("value")
+    counts = values.select("known", "column", F.when(present, F.col("value")).alias("value")).groupBy("column", "value").agg(
+        F.count_if("known").alias("known"), F.count_if(~F.col("known")).alias("others"))
+    counts = cut_lineage(counts)
+    found = F.col("value").isNotNull()
+    totals = counts.groupBy("column").agg(
+        F.sum("known").alias("all_known"), F.sum("others").alias("all_others"),
+        F.coalesce(F.sum(F.when(found, F.col("known"))), F.lit(0)).alias("n_known"),
+        F.coalesce(F.sum(F.when(found, F.col("others"))), F.lit(0)).alias("n_others"))
+    gaps = counts.where(found).join(totals.where("n_known > 0 and n_others > 0"), "column").select(
+        "column", "value", (F.col("known") / F.col("n_known") - F.col("others") / F.col("n_others")).alias("gap"))
+    # The gaps of a column add up to nothing, so one running sum serves all columns.
+    running = prefix_sums(gaps, [F.col("column"), F.col("value")], "gap", "before")
+    distance = F.when(F.col("column").endswith("_cat"), F.sum(F.abs("gap")) / 2).otherwise(F.max(F.abs(F.col("before") + F.col("gap"))))
+    share = lambda part, whole: F.try_divide(F.col(whole) - F.col(part), F.col(whole))
+    return totals.join(running.groupBy("column").agg(F.least(distance, F.lit(1.0)).alias("distance")), "column", "left").select(
+        "column", share("n_known", "all_known").alias("missing_labelled"), share("n_others", "all_others").alias("missing_unlabelled"),
+        "distance")

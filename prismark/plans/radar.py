@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prismark.functions.columns import parse_double, uniform
 from prismark.operators.images import block_pool, band_summary, flip, rotate_zoom, stack_channels, valid_band
 from prismark.operators.ordering import forward_fill
+from prismark.operators.rows import union_labelled
 from prismark.operators.sampling import stratified_kfold
 from prismark.session import read_table, work_path
+from prismark.sources.files import read_json_records
+from prismark.sources.schemas import RADAR_SCANS
 
 SIDE = 75
 PIXELS = SIDE * SIDE
@@ -49,6 +53,22 @@ def valid_scans_with_angle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ ingest
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def import_scans(spark: SparkSession, train: str, test: str) -> DataFrame:
+    """Scans from JSON files that hold an array of records each: ``train`` with labels, ``test`` without.
+
+    The angle is a number in some records and text, such as ``na``, in others;
+    text gives null and loses no scan. Band values that aren't finite are null."""
+    known, others = (read_json_records(spark, path, schema, lines=False) for path, schema in (
+        (train, RADAR_SCANS), (test, StructType([f for f in RADAR_SCANS if f.name != "is_iceberg"]))))
+    finite = lambda band: F.transform(band, lambda v: F.when(F.abs(v) < float("inf"), v))
+    return union_labelled(known, others).select(
+        "id", "split", "is_iceberg", F.when(F.col("inc_angle").rlike(DECIMAL), F.col("inc_angle")).try_cast("double").alias("inc_angle"),
+        finite("band_1").alias("band_1"), finite("band_2").alias("band_2"))
+
+
 def ingest_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid scans with their parsed angle, written to the shared folder;
     malformed scans go to a quarantine table with their band lengths."""

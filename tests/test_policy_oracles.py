@@ -30,6 +30,7 @@ JOBS = {
     "policy_top_values": P.top_values,
     "policy_row_numbering": P.row_numbering,
     "policy_ingest_clean": P.ingest_clean,
+    "policy_scoring_drift": P.scoring_drift,
 }
 
 

@@ -1,0 +1,31 @@
+"""Reports on predictions for rows that a model hasn't seen."""
+
+import pytest
+
+from conftest import sf_dir
+from prismark.plans.household_models import build_feature_table, class_confusion
+from prismark.plans.policy_models import lift_by_band
+
+
+def test_class_confusion(spark):
+    rows = class_confusion(spark, sf_dir(), k=3).collect()
+    count = {(r.actual, r.predicted): r.households for r in rows}
+    labels = dict(build_feature_table(spark, sf_dir()).where("label is not null").groupBy("label").count().collect())
+    assert len(rows) == len(count) == 16
+    f1 = 0
+    for c in range(1, 5):
+        own, taken = (sum(v for k, v in count.items() if k[i] == c) for i in (0, 1))
+        assert own == labels.get(c, 0)
+        assert sum(r.share for r in rows if r.actual == c) == pytest.approx(1)
+        f1 += 2 * count[c, c] / (own + taken) / 4
+    assert f1 >= 0.35
+
+
+def test_lift(spark):
+    judged = [(i, float(i in (0, 3, 12)), 1 - i // 2 / 10) for i in range(13)]
+    df = spark.createDataFrame(judged, "id long, label double, p double")
+    rows = lift_by_band(df, bands=4).orderBy("band").collect()
+    assert [(r.band, r.rows, r.claims) for r in rows] == [(1, 3, 1), (2, 3, 1), (3, 3, 0), (4, 4, 1)]
+    assert [r.captured for r in rows] == pytest.approx([1 / 3, 2 / 3, 2 / 3, 1]) and rows[0].lift == pytest.approx(13 / 9)
+    none = lift_by_band(df.where("label = 0"), bands=20).collect()
+    assert sum(r.rows for r in none) == 10 and {(r.lift, r.captured) for r in none} == {(None, None)}
