@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prismark.functions.columns import add_noise, recode, row_mean
-from prismark.operators.rows import align_columns, drop_rows, slice_rows, union_labelled
+from prismark.operators.rows import align_columns, drop_copies, drop_rows, slice_rows, union_labelled
+from prismark.plans.policies import distinct_policies
 from prismark.sources.files import read_csv, read_json_records
 
 
@@ -35,3 +36,13 @@ def test_columns(spark):
     assert [tuple(r) for r in got] == [("z", 1.0), ("b", 3.0), (None, None)]
     noisy = spark.range(4000).select(add_noise(F.lit(10.0), 0.1, "id", "noise").alias("x")).agg(F.avg("x"), F.stddev("x")).first()
     assert noisy[0] == pytest.approx(10, abs=0.1) and noisy[1] == pytest.approx(1, abs=0.1)
+
+
+def test_only_rows_with_copies_are_gathered(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, None)], "k int, v string")
+    assert sorted(map(tuple, drop_copies(rows, "k").collect()), key=str) == [(1, "a"), (2, "b"), (3, None), (None, "c")]
+    assert "Aggregate" not in drop_copies(rows.where("k != 2"), "k")._jdf.queryExecution().optimizedPlan().toString()
+    spark.range(5).write.parquet(str(tmp_path / "policies.parquet"))
+    policies = distinct_policies(spark, str(tmp_path))
+    assert policies.count() == 5
+    assert "Aggregate" not in policies._jdf.queryExecution().optimizedPlan().toString()
