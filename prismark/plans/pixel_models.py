@@ -34,10 +34,13 @@ def classifier() -> LogisticRegression:
 
 
 def split_labelled(spark: SparkSession, data_dir: str, test_share: float, seed: str) -> DataFrame:
+    """Features of labelled images with ``y`` and ``split``. Both sides of the join are shuffled: Spark takes
+    the features for much smaller than they are, and would send all of them to every task."""
     feats = feature_frame(spark, data_dir).filter(F.col("label").isNotNull()).withColumn(
         "y", F.col("label").cast("double"))
-    split = holdout_split(feats.select("image_id"), "image_id", test_share, seed=seed)
-    return cut_lineage(feats.join(split, "image_id"))
+    ids = images(spark, data_dir).filter(F.col("label").isNotNull()).select("image_id")
+    split = holdout_split(ids, "image_id", test_share, seed=seed)
+    return cut_lineage(feats.join(split.hint("merge"), "image_id"))
 
 
 def test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,7 +127,8 @@ def fold_scoring(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     base = scans_with_angle(spark, data_dir)
     lab = base.filter(F.col("is_iceberg").isNotNull())
     folds = stratified_kfold(lab.select("id", "is_iceberg"), "is_iceberg", "id", k, seed="radar-folds")
-    lab = lab.join(folds.select("id", "fold"), "id")
+    # Shuffled on both sides, or Spark may send all bands to every task: it takes arrays for much smaller than they are.
+    lab = lab.join(folds.select("id", "fold").hint("merge"), "id")
     flips = R.flipped(lab, seed="radar-fold-flip").drop("hflip", "vflip")
     turned = R.rotate_zoom_copies(lab).drop("copy", "degrees", "zoom")
     cols = lab.columns

@@ -48,3 +48,14 @@ def test_household_submission_covers_unlabelled_members(spark):
     assert out.filter(~F.col("target").isin(1, 2, 3, 4)).count() == 0
     f1 = spark.read.parquet(work_path(spark, "household_report")).first()["value"]
     assert f1 >= 0.35
+
+
+def test_image_features_are_not_sent_to_every_task(spark, monkeypatch, tmp_path):
+    pixels = [((F.col("id") * k) % 256).cast("int").alias(f"pixel{k}") for k in range(784)]
+    spark.range(40).select(F.col("id").alias("image_id"), (F.col("id") % 10).cast("int").alias("label"), *pixels).write.parquet(
+        str(tmp_path / "pixel_images.parquet"))
+    monkeypatch.setattr(XM, "cut_lineage", lambda df: df)
+    df = XM.split_labelled(spark, str(tmp_path), 0.2, "some-split")
+    joins = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [image_id" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+    assert {r.split: r["count"] for r in df.groupBy("split").count().collect()} == {"test": 8, "train": 32}
