@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from prismark.operators import models as M
+from prismark.plans import policy_models
 from prismark.session import cut_lineage
 
 
@@ -27,3 +28,15 @@ def test_early_stopping_keeps_the_trees_it_has(spark, monkeypatch):
     judged = lambda m: m.transform(valid).select("id", M.positive_probability().alias("p"), "label").orderBy("id").collect()
     assert judged(model) == judged(again)
     assert abs(M.gini(spark.createDataFrame(judged(model)), "label", "p") - scores[best - 1]) < 1e-9
+
+
+def test_forest_grows_a_few_trees_at_a_time(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [[rng.random() for _ in range(3)] for _ in range(400)]
+    df = spark.createDataFrame([(x, float(x[0] + x[1] / 2 > 0.8)) for x in rows], "x array<double>, label double")
+    df = cut_lineage(df.select("label", array_to_vector("x").alias("features")))
+    grown, forest = [], policy_models.forest
+    monkeypatch.setattr(policy_models, "forest", lambda trees, seed: grown.append((trees, seed)) or forest(trees, seed))
+    shares = policy_models.forest_importances(df, ["a", "b", "c"], trees=25, seed=1, at_once=10)
+    assert [trees for trees, _ in grown] == [10, 10, 5] and len({seed for _, seed in grown}) == 3
+    assert abs(sum(shares.values()) - 1) < 1e-9 and shares["a"] > shares["b"] > shares["c"]
