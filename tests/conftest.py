@@ -1,9 +1,13 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Helpers of the tests in llm, for every way in which pytest imports tests.
+sys.path.append(os.path.join(os.path.dirname(__file__), "llm"))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
