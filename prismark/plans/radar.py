@@ -128,7 +128,8 @@ def rotate_zoom_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotated/zoomed copies of labelled valid scans, keeping label, filled angle and fold."""
     base = valid_scans_with_angle(spark, data_dir)
     folds = stratified_folds(spark, data_dir).select("id", "fold")
-    lab = base.join(folds, "id")
+    # Shuffled on both sides, or Spark may send all bands to every task: it takes arrays for much smaller than they are.
+    lab = base.join(folds.hint("merge"), "id")
     out = rotate_zoom_copies(lab)
     return out.select("id", "copy", "fold", "angle", "is_iceberg", "degrees", "zoom", "band_1", "band_2")
 
